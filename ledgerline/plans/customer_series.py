@@ -406,7 +406,7 @@ def bitemporal_as_of(
 
     def as_date(c: str) -> F.Column:
         text = F.col(c)
-        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
     valid_from, valid_to = as_date("valid_from_date"), as_date("valid_to_date")
     return state.where(valid_from.isNotNull() & valid_to.isNotNull() & (valid_from <= day) & (day <= valid_to)).select(

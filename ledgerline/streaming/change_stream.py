@@ -47,7 +47,7 @@ class ChangeEventStream:
         files_per_batch: int = 1,
     ):
         self.spark = spark
-        self.table = table
+        self.table = table.create()
         self.landing_dir = landing_dir
         self.event_schema = event_schema
         self.base_version = base_version

@@ -188,8 +188,10 @@ class VersionedTable:
     # ---------------------------------------------------------------- journal
     def journal(self) -> JournalState:
         """Read the journal: a handful of rows per version, brought to the driver."""
-        rows = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal_path).collect()
         state = JournalState()
+        if not self.exists():
+            return state
+        rows = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal_path).collect()
         for r in sorted(rows, key=lambda r: r["seq"]):
             e = r.asDict()
             state.events.append(e)
