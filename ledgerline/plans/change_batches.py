@@ -97,7 +97,7 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         if label not in journal.loaded_labels():
             quarantine = _quarantine_rows(sequenced)
             quarantine.write.parquet(f"{path}/quarantine/{last_batch}-{uuid.uuid4().hex[:12]}")
-        table.load(final, label, tag=last_batch)
+        table.load(final, label, tag=last_batch, validate=False)
         return table.read(last_batch).select(*CUSTOMER_OUTPUT_COLUMNS)
     return final.select(*CUSTOMER_OUTPUT_COLUMNS)
 

@@ -73,7 +73,7 @@ class ChangeEventStream:
         )
         base = self.table.state_at(self.base_version).join(touched, keys, "left_semi")
         rows = apply_events(base, seen, keys, self.table.columns, self.order_by, self.cdc_col)
-        self.table.load(rows, label, tag=False, scope=touched)
+        self.table.load(rows, label, tag=False, scope=touched, validate=False)
 
     def start(self, trigger_once: bool = False):
         stream = (

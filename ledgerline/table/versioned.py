@@ -175,25 +175,25 @@ class VersionedTable:
         return path_exists(self.spark, self.journal_path)
 
     def create(self) -> "VersionedTable":
-        """Create the empty table if the folder holds none (``CREATE TABLE IF NOT EXISTS``)."""
-        if not self.exists():
-            self.spark.createDataFrame([], self.log_schema).write.mode("append").partitionBy(
-                "_version", "_run"
-            ).parquet(self.log_path)
-            self.spark.createDataFrame([], JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self.journal_path
-            )
+        """An absent folder is an empty table; its first commit creates the files.
+
+        Nothing is written here, so creating a table costs no Spark job.
+        """
         return self
 
     # ---------------------------------------------------------------- journal
     def journal(self) -> JournalState:
         """Read the journal: a handful of rows per version, brought to the driver."""
-        state = JournalState()
         if not self.exists():
-            return state
+            return JournalState()
         rows = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal_path).collect()
-        for r in sorted(rows, key=lambda r: r["seq"]):
-            e = r.asDict()
+        return self._journal_of([r.asDict() for r in rows])
+
+    @staticmethod
+    def _journal_of(events: list[dict]) -> JournalState:
+        state = JournalState()
+        for e in sorted(events, key=lambda e: e["seq"]):
+            e = {f.name: e.get(f.name) for f in JOURNAL_SCHEMA.fields}
             state.events.append(e)
             if e["event"] == "commit":
                 state.commits[e["snapshot_id"]] = e
@@ -215,11 +215,18 @@ class VersionedTable:
         )
 
     def journal_frame(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], JOURNAL_SCHEMA)
         return self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal_path)
 
     # ------------------------------------------------------------------ loads
     def load(
-        self, extract: DataFrame, label: str, tag: bool | str = True, scope: DataFrame | None = None
+        self,
+        extract: DataFrame,
+        label: str,
+        tag: bool | str = True,
+        scope: DataFrame | None = None,
+        validate: bool = True,
     ) -> LoadResult:
         """Load one full extract as the next version (see ``load_series``).
 
@@ -230,7 +237,9 @@ class VersionedTable:
         def tag_of(name: str) -> str:
             return tag if isinstance(tag, str) else label_to_tag_py(name)
 
-        return self.load_series(rows, [label], label_col="_label", tag=bool(tag), tag_of=tag_of, scope=scope)[0]
+        return self.load_series(
+            rows, [label], label_col="_label", tag=bool(tag), tag_of=tag_of, scope=scope, validate=validate
+        )[0]
 
     def load_series(
         self,
@@ -241,6 +250,7 @@ class VersionedTable:
         tag_of: Callable[[str], str] | None = None,
         refuse: dict[str, str] | None = None,
         scope: DataFrame | None = None,
+        validate: bool = True,
     ) -> list[LoadResult]:
         """Load full extracts in the order of ``labels``; one version per accepted extract.
 
@@ -256,6 +266,9 @@ class VersionedTable:
         scope without a row are deleted.  Streaming loads use this to apply a
         micro-batch without rereading the whole table.
 
+        ``validate=False`` skips the key checks for rows that are known to be
+        keyed already (rows this library derived itself).
+
         ``refuse`` maps labels to a reason for rejecting them outright (for
         example a file of the label failed to parse).
 
@@ -275,8 +288,8 @@ class VersionedTable:
         done = journal.loaded_labels()
         pending = [label for label in labels if label not in done]
         if pending:
-            self._load_pending(rows, label_col, pending, journal, tag, tag_of, refuse or {}, scope)
-            journal = self.journal()
+            added = self._load_pending(rows, label_col, pending, journal, tag, tag_of, refuse or {}, scope, validate)
+            journal = self._journal_of(journal.events + added)
         return self.report(labels, journal)
 
     def report(self, labels: Sequence[str], journal: JournalState | None = None) -> list[LoadResult]:
@@ -334,7 +347,8 @@ class VersionedTable:
         tag_of: Callable[[str], str],
         refuse: dict[str, str],
         scope: DataFrame | None = None,
-    ) -> None:
+        validate: bool = True,
+    ) -> list[dict]:
         candidates = (
             rows.where(F.col(label_col).isin(pending))
             .select(F.col(label_col).alias("_label"), *self.columns)
@@ -344,7 +358,7 @@ class VersionedTable:
         try:
             checkable = [label for label in pending if label not in refuse]
             reasons = dict(refuse)
-            if checkable:
+            if checkable and validate:
                 reasons.update(self._check_extracts(candidates.where(F.col("_label").isin(checkable))))
             accepted = [label for label in pending if label not in reasons]
             base_v = journal.last_version
@@ -357,7 +371,7 @@ class VersionedTable:
             run_id = uuid.uuid4().hex
             counts = {}
             if accepted:
-                counts = self._write_versions(candidates, versions, base_v, run_id, scope)
+                counts = self._write_versions(candidates, versions, base_v, run_id, scope, journal)
         finally:
             candidates.unpersist()
 
@@ -403,6 +417,7 @@ class VersionedTable:
                 seq += 1
         # The journal file is the commit point of the whole run.
         self._append_journal(events)
+        return events
 
     def _write_versions(
         self,
@@ -411,6 +426,7 @@ class VersionedTable:
         base_v: int,
         run_id: str,
         scope: DataFrame | None = None,
+        journal: JournalState | None = None,
     ) -> dict[int, tuple[int, int, int]]:
         last_v = max(versions.values())
         mapping = F.create_map(*[x for label, v in versions.items() for x in (F.lit(label), F.lit(v))])
@@ -418,7 +434,7 @@ class VersionedTable:
             *self.columns, F.element_at(mapping, F.col("_label")).cast("bigint").alias("_v")
         )
         if base_v > 0:
-            base = self.state_at(base_v)
+            base = self.state_at(base_v, journal)
             if scope is not None:
                 base = base.join(scope.select(*self.keys).distinct(), self.keys, "left_semi")
             base = base.select(*self.columns, F.lit(base_v).cast("bigint").alias("_v"))
@@ -546,7 +562,7 @@ class VersionedTable:
         only the needed version folders are listed and read.
         """
         journal = journal or self.journal()
-        df = self.spark.read.schema(self.log_schema).parquet(self.log_path)
+        df = self._log_files(journal)
         cond = F.col("_run").isin(journal.committed_runs()) if journal.commits else F.lit(False)
         if after is not None:
             cond = cond & (F.col("_version") > F.lit(after))
@@ -554,6 +570,12 @@ class VersionedTable:
             cond = cond & (F.col("_version") <= F.lit(upto))
         return df.where(cond).drop("_run")
 
+    def _log_files(self, journal: JournalState) -> DataFrame:
+        """All log files (committed or not); an empty frame before the first commit."""
+        if not journal.commits or not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], self.log_schema)
+        return self.spark.read.schema(self.log_schema).parquet(self.log_path)
+
     def state_at(self, version: int, journal: JournalState | None = None) -> DataFrame:
         """The table's rows as of ``version`` (an int; see ``read`` for tags)."""
         journal = journal or self.journal()
@@ -724,8 +746,7 @@ class VersionedTable:
         journal = self.journal()
         last = journal.last_version
         log = (
-            self.spark.read.schema(self.log_schema)
-            .parquet(self.log_path)
+            self._log_files(journal)
             .where(F.col("_run").isin(journal.committed_runs()) & (F.col("_version") <= last))
             .select(
                 "*",
