@@ -5,15 +5,29 @@ depends only on whether the key is present just before it, and presence
 follows a tiny automaton: an insert leaves the key present (applied or not),
 a delete leaves it absent, an update leaves presence as it was.  So
 "present before this event" is the last non-NULL presence mark of the earlier
-events (or the base row), a running ``last(..., ignorenulls)`` window per key
-that Spark evaluates streaming, in constant memory per key.
+events (or the base row).
+
+A single window per key would send all events of a very busy key through one
+task.  Instead each key's events are cut into time chunks (an hour by
+default), and the running mark is computed in two levels, like a parallel
+prefix scan:
+
+1. per (key, chunk), the last presence mark inside the chunk (a partial
+   aggregation);
+2. per key, over its chunk summaries (one row per chunk, not per event), the
+   presence at the start of every chunk;
+3. per (key, chunk), the running mark of the events themselves, seeded with
+   the chunk's starting presence.
+
+Only step 2 is per key, and it sees one row per chunk, so a key holding a
+large share of all events is still spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import DELETE, INSERT, UPDATE, any_null, normalized_cdc
@@ -23,8 +37,11 @@ SKIP_NULL_KEY = "null_key"
 SKIP_INSERT_EXISTING = "insert_existing"
 SKIP_MISSING_KEY = "missing_key"
 
+# Chunk number of base rows: before every event.
+_BASE_CHUNK = -(1 << 62)
 
-def dedupe_events(events: DataFrame, id_col: str = "change_id") -> DataFrame:
+
+def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per event id with ``copies``, the number of rows delivered for it.
 
     Rows sharing an id are copies, so grouping by every column keeps the
@@ -40,6 +57,7 @@ def sequence_events(
     columns: Sequence[str],
     order_by: Sequence[str] = ("emitted_at", "change_id"),
     cdc_col: str = "cdc",
+    chunk_seconds: int = 3600,
 ) -> DataFrame:
     """Every base row and valid event of each key, in order, with its outcome.
 
@@ -59,6 +77,7 @@ def sequence_events(
         op.alias("_op"),
         F.lit(False).alias("_is_base"),
         F.struct(F.lit(1).alias("_b"), *[F.col(c) for c in order_by]).alias("_ord"),
+        F.floor(F.unix_seconds(F.col(order_by[0])) / F.lit(chunk_seconds)).cast("bigint").alias("_chunk"),
     )
     bad_cdc = F.col("_op").isNull() | ~F.col("_op").isin(INSERT, UPDATE, DELETE)
     null_key = any_null(keys)
@@ -75,6 +94,7 @@ def sequence_events(
             F.lit(0).alias("_b"),
             *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in order_by],
         ).alias("_ord"),
+        F.lit(_BASE_CHUNK).cast("bigint").alias("_chunk"),
     )
     both = base_rows.unionByName(valid)
     mark = (
@@ -82,9 +102,18 @@ def sequence_events(
         .when(F.col("_op") == INSERT, F.lit(True))
         .when(F.col("_op") == DELETE, F.lit(False))
     )
-    before = Window.partitionBy(*keys).orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
-    present_before = F.coalesce(F.last(mark, ignorenulls=True).over(before), F.lit(False))
-    seq = both.withColumn("_present_before", present_before).withColumn("_mark", mark)
+    both = both.withColumn("_mark", mark)
+    chunk_mark = F.max_by(F.col("_mark"), F.when(F.col("_mark").isNotNull(), F.col("_ord")))
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        both.groupBy(*keys, "_chunk")
+        .agg(chunk_mark.alias("_chunk_mark"))
+        .withColumn("_start", F.last("_chunk_mark", ignorenulls=True).over(earlier_chunks))
+        .drop("_chunk_mark")
+    )
+    before = Window.partitionBy(*keys, "_chunk").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
+    present_before = F.coalesce(F.last("_mark", ignorenulls=True).over(before), F.col("_start"), F.lit(False))
+    seq = both.join(starts, [*keys, "_chunk"]).withColumn("_present_before", present_before).drop("_start")
     applied = ~F.col("_is_base") & (
         ((F.col("_op") == INSERT) & ~F.col("_present_before"))
         | (F.col("_op").isin(UPDATE, DELETE) & F.col("_present_before"))
@@ -95,7 +124,7 @@ def sequence_events(
         .otherwise(F.lit(SKIP_MISSING_KEY))
     )
     seq = seq.withColumn("_applied", applied).withColumn("_skip", skip).drop("_present_before")
-    return seq.unionByName(invalid.withColumn("_mark", F.lit(None).cast("boolean")))
+    return seq.unionByName(invalid.withColumn("_mark", F.lit(None).cast("boolean"))).drop("_chunk")
 
 
 def final_state(sequenced: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -139,7 +168,3 @@ def apply_events(
 def skipped_events(sequenced: DataFrame) -> DataFrame:
     """Events that change nothing, with the reason."""
     return sequenced.where(~F.col("_is_base") & F.col("_skip").isNotNull())
-
-
-def event_order_column(order_by: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order_by])

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from conftest import rows_of
 from ledgerline.operators.events import apply_events, final_state, sequence_events, skipped_events
 
@@ -47,7 +49,8 @@ def test_late_event_takes_its_place_in_time(spark):
     assert rows_of(apply_events(base, events, ["k"], COLS)) == [("1", "newest")]
 
 
-def test_random_event_streams_match_the_replay(spark):
+@pytest.mark.parametrize("chunk_seconds", [60, 3600])
+def test_random_event_streams_match_the_replay(spark, chunk_seconds):
     rng = random.Random(7)
     t = dt.datetime(2024, 12, 1)
     for _ in range(3):
@@ -64,7 +67,7 @@ def test_random_event_streams_match_the_replay(spark):
         want_rows, want_skipped = replay(base, events)
         base_df = spark.createDataFrame(list(base.items()), "k string, a string")
         ev_df = spark.createDataFrame(events, EVENT_SCHEMA)
-        seq = sequence_events(base_df, ev_df, ["k"], COLS)
+        seq = sequence_events(base_df, ev_df, ["k"], COLS, chunk_seconds=chunk_seconds)
         got_rows = rows_of(final_state(seq, ["k"], COLS).where("_present").select(*COLS))
         got_skipped = {r["_e_change_id"]: r["_skip"] for r in skipped_events(seq).collect()}
         assert got_rows == want_rows
