@@ -24,8 +24,16 @@ from ledgerline.functions.columns import (
 )
 
 
-def _key_condition(keys: Sequence[str], left: str, right: str) -> Column:
-    return all_of([F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+def _key_condition(keys: Sequence[str], left: str, right: str, null_keys: bool = False) -> Column:
+    """Equi-join condition on the key columns.
+
+    Plain equality lets the join reuse an existing hash partitioning on the
+    key (a NULL-safe comparison is planned on ``coalesce(key, ...)`` and
+    forces another shuffle); ``null_keys=True`` matches NULL key parts too.
+    """
+    if null_keys:
+        return all_of([F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+    return all_of([F.col(f"{left}.{k}") == F.col(f"{right}.{k}") for k in keys])
 
 
 def diff(
@@ -35,6 +43,7 @@ def diff(
     compare: Sequence[str] | None = None,
     null_safe: bool = True,
     cdc_col: str = "cdc",
+    null_keys: bool = False,
 ) -> DataFrame:
     """Change set that turns ``old`` into ``new``.
 
@@ -45,14 +54,15 @@ def diff(
     side never counts as changed (SQL ``<>``).
 
     Output columns: keys, the other columns of ``new`` in order, ``cdc``.
-    Keys are expected to be unique on each side (see ``checked_extract``).
+    Keys are expected to be unique on each side (see ``checked_extract``);
+    set ``null_keys=True`` when a NULL key part is a key value of its own.
     """
     keys = list(keys)
     payload = [c for c in new.columns if c not in keys]
     compare = list(compare) if compare is not None else payload
     o = old.select(*keys, *compare, F.lit(True).alias("_present")).alias("o")
     n = new.select(*new.columns, F.lit(True).alias("_present")).alias("n")
-    joined = o.join(n, _key_condition(keys, "o", "n"), "full_outer")
+    joined = o.join(n, _key_condition(keys, "o", "n", null_keys), "full_outer")
     only_new = F.col("o._present").isNull()
     only_old = F.col("n._present").isNull()
     changed = rows_differ("o", "n", compare, null_safe)

@@ -20,7 +20,9 @@ from ledgerline.functions.columns import DELETE, INSERT, UPDATE, all_of, rows_di
 
 
 def _on(keys: Sequence[str], left: str, right: str) -> Column:
-    return all_of([F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+    # Keys of a loadable table are never NULL; plain equality keeps the
+    # join on the key's existing hash partitioning.
+    return all_of([F.col(f"{left}.{k}") == F.col(f"{right}.{k}") for k in keys])
 
 
 def _single_match_source(source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

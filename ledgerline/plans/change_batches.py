@@ -138,7 +138,8 @@ def late_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: events, late events (emitted before the newest event of an earlier batch), keys.
 
     The per-batch maxima form a table with one row per batch; their running
-    maximum is computed on that small table and broadcast back.
+    maximum is computed on that small table and joined back (adaptive
+    execution broadcasts it when its measured size allows).
     """
     events = _unique_events(spark, data_dir).select("change_id", "batch_label", "emitted_at", CUSTOMER_KEY)
     per_batch = events.groupBy("batch_label").agg(F.max("emitted_at").alias("_batch_max"))
@@ -148,7 +149,7 @@ def late_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lateness = F.expr("(unix_micros(_cutoff) - unix_micros(emitted_at)) div 1000000")
     late = F.col("_cutoff").isNotNull() & (F.col("emitted_at") < F.col("_cutoff"))
     return (
-        events.join(F.broadcast(cutoff), "batch_label")
+        events.join(cutoff, "batch_label")
         .groupBy("batch_label")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("events"),

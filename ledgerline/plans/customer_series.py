@@ -383,6 +383,8 @@ def net_changes_between_tags(
     """Net change set between the table at two tags; a change and its reversal cancel out."""
     table = series_table(spark, data_dir)
     journal = table.journal()
+    if not journal.tags:
+        raise TableError("the table has no tags")
     by_version = sorted(journal.tags.items(), key=lambda kv: kv[1])
     from_tag = from_tag or by_version[0][0]
     to_tag = to_tag or by_version[-1][0]

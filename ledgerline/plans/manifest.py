@@ -23,13 +23,14 @@ def arrived_after_later_labels(files: DataFrame, arrival_col: str = "first_recei
     """Flag rows whose arrival is after the earliest arrival of any later label.
 
     The earliest arrival per label is a table with one row per label; its
-    suffix minimum over later labels is computed there and broadcast back.
+    suffix minimum over later labels is computed there and joined back
+    (adaptive execution broadcasts it when its measured size allows).
     """
     per_label = files.groupBy(label_col).agg(F.min(arrival_col).alias("_label_first"))
     # One row per extract label: a small, bounded table.
     later = Window.orderBy(F.col(label_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
     cutoff = per_label.select(label_col, F.min("_label_first").over(later).alias("_later_first"))
-    return files.join(F.broadcast(cutoff), label_col, "left").withColumn(
+    return files.join(cutoff, label_col, "left").withColumn(
         "late", F.coalesce(F.col(arrival_col) > F.col("_later_first"), F.lit(False))
     ).drop("_later_first")
 

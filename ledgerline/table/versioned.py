@@ -54,6 +54,14 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.table.storage import path_exists
 
+# Tag lists up to this many rows are broadcast to the join with row images.
+MAX_BROADCAST_TAGS = 100_000
+
+FILES_SCHEMA = (
+    "file_path string, file_format string, snapshot_id bigint, record_count bigint, file_size_in_bytes bigint, "
+    "null_value_counts map<string,bigint>, lower_bounds map<string,string>, upper_bounds map<string,string>"
+)
+
 RESERVED_COLUMNS = ("cdc", "_change_type", "_cdc", "_version", "_run", "_change_ordinal", "_commit_snapshot_id")
 
 JOURNAL_SCHEMA = StructType(
@@ -673,8 +681,8 @@ class VersionedTable:
         """The state at every tag in one pass, with ``tag`` and ``snapshot_id``.
 
         Each image's lifetime is expanded into the versions it covers and
-        equi-joined to the tag list.  The tag list has one row per tag, a
-        metadata-sized table, and is broadcast.
+        equi-joined to the tag list.  The tag list has one row per tag and is
+        broadcast when the journal shows it is small.
         """
         journal = journal or self.journal()
         last = journal.last_version
@@ -689,7 +697,9 @@ class VersionedTable:
             ),
         )
         expanded = lives.select(*self.columns, F.explode("_covers").alias("snapshot_id"))
-        return expanded.join(F.broadcast(tags), "snapshot_id").select("tag", "snapshot_id", *self.columns)
+        if len(journal.tags) <= MAX_BROADCAST_TAGS:
+            tags = F.broadcast(tags)
+        return expanded.join(tags, "snapshot_id").select("tag", "snapshot_id", *self.columns)
 
     # -------------------------------------------------------------- metadata
     def history(self) -> DataFrame:
@@ -745,6 +755,8 @@ class VersionedTable:
         """
         journal = self.journal()
         last = journal.last_version
+        if not journal.commits or not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], FILES_SCHEMA)
         log = (
             self._log_files(journal)
             .where(F.col("_run").isin(journal.committed_runs()) & (F.col("_version") <= last))
