@@ -271,3 +271,11 @@ SELECT r.extract_label, 'conflicting_key', r.customer_number, r.n, d.d
 FROM raw r JOIN dist d ON d.extract_label = r.extract_label AND d.customer_number = r.customer_number
 WHERE r.customer_number IS NOT NULL AND d.d > 1
 """
+
+# Positional tags with the rows of each version (the one-merge-per-extract load).
+POSITIONAL_TAGS_WITH_ROWS = SERIES + """
+SELECT a.extract_label AS tag, CAST(a.version - 1 AS INTEGER) AS seq, a.version AS snapshot_id,
+       count(s.customer_number) AS rows
+FROM acc a LEFT JOIN st s ON s.version = a.version
+GROUP BY a.extract_label, a.version
+"""

@@ -36,11 +36,3 @@ def table_dir(spark):
     from ledgerline.table.storage import scratch_path
 
     return scratch_path(spark, "test-table", fresh=True)
-
-
-def rows_of(df, columns=None):
-    columns = columns or df.columns
-    return sorted(
-        (tuple(r[c] for c in columns) for r in df.collect()),
-        key=lambda t: tuple((x is None, str(x)) for x in t),
-    )

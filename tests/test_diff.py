@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
 
-from conftest import rows_of
+from support import rows_of
 from ledgerline.operators.diff import checked_extract, diff, key_violations, repeated_keys
 from ledgerline.operators.merge import apply_changes
 

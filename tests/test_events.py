@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from conftest import rows_of
+from support import rows_of
 from ledgerline.operators.events import apply_events, final_state, sequence_events, skipped_events
 
 COLS = ["k", "a"]

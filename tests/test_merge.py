@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import rows_of
+from support import rows_of
 from ledgerline.operators import merge as M
 from ledgerline.operators.diff import diff
 

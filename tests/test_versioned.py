@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from support import rows_of
 from ledgerline.functions.columns import CUSTOMER_COLUMNS, customer_schema
 from ledgerline.operators.diff import diff
 from ledgerline.table.versioned import TableError, VersionedTable
