@@ -59,7 +59,7 @@ def sequence_events(
     cdc_col: str = "cdc",
     chunk_seconds: int = 3600,
 ) -> DataFrame:
-    """Every base row and valid event of each key, in order, with its outcome.
+    """Every valid event, and the base row of every key an event names, in order, with its outcome.
 
     ``events`` must already be de-duplicated.  Events with a code other than
     I/U/D after trimming and upper-casing, or with a NULL key, are returned
@@ -85,6 +85,9 @@ def sequence_events(
         "_skip", F.when(bad_cdc, F.lit(SKIP_BAD_CDC)).otherwise(F.lit(SKIP_NULL_KEY))
     ).withColumn("_applied", F.lit(False))
     valid = ev.where(~bad_cdc & ~null_key)
+    # Only keys named by a valid event can change; the rest of the table is
+    # left out, so the cost follows the number of events, not the table size.
+    base = base.join(valid.select(*keys).distinct(), keys, "left_semi")
     base_rows = base.select(
         *columns,
         *[F.lit(None).cast(events.schema[c].dataType).alias(f"_e_{c}") for c in extra],
@@ -128,7 +131,7 @@ def sequence_events(
 
 
 def final_state(sequenced: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Table after all events: per key, the newest applied image if the key ends present.
+    """Per key named by an event: the newest applied image and whether the key ends present.
 
     A partial aggregation by key with ``max_by``; ``events`` counts the
     applied events of each key.
@@ -160,9 +163,14 @@ def apply_events(
     order_by: Sequence[str] = ("emitted_at", "change_id"),
     cdc_col: str = "cdc",
 ) -> DataFrame:
-    """The table after applying de-duplicated ``events`` to ``base`` (columns in ``columns`` order)."""
+    """The table after applying de-duplicated ``events`` to ``base`` (columns in ``columns`` order).
+
+    Keys no event names keep their base row untouched.
+    """
     state = final_state(sequence_events(base, events, keys, columns, order_by, cdc_col), keys, columns)
-    return state.where("_present").select(*columns)
+    changed = state.where("_present").select(*columns)
+    untouched = base.join(state.select(*keys), list(keys), "left_anti").select(*columns)
+    return untouched.unionByName(changed)
 
 
 def skipped_events(sequenced: DataFrame) -> DataFrame:

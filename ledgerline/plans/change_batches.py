@@ -90,16 +90,19 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _unique_events(spark, data_dir)
     sequenced = sequence_events(base, events, KEYS, CUSTOMER_COLUMNS, EVENT_ORDER)
     state = final_state(sequenced, KEYS, CUSTOMER_COLUMNS)
-    final = state.where("_present").select(*CUSTOMER_COLUMNS)
     last_batch = events.agg(F.max("batch_label")).first()[0]
-    if last_batch is not None:
-        label = f"change_batches:{last_batch}"
-        if label not in journal.loaded_labels():
-            quarantine = _quarantine_rows(sequenced)
-            quarantine.write.parquet(f"{path}/quarantine/{last_batch}-{uuid.uuid4().hex[:12]}")
-        table.load(final, label, tag=last_batch, validate=False)
-        return table.read(last_batch).select(*CUSTOMER_OUTPUT_COLUMNS)
-    return final.select(*CUSTOMER_OUTPUT_COLUMNS)
+    if last_batch is None:
+        return base.select(*CUSTOMER_OUTPUT_COLUMNS)
+    label = f"change_batches:{last_batch}"
+    if label not in journal.loaded_labels():
+        quarantine = _quarantine_rows(sequenced)
+        quarantine.write.parquet(f"{path}/quarantine/{last_batch}-{uuid.uuid4().hex[:12]}")
+        # Only the keys the events name can change: the new version is
+        # written for those keys alone.
+        touched = state.select(*KEYS)
+        changed = state.where("_present").select(*CUSTOMER_COLUMNS)
+        table.load(changed, label, tag=last_batch, scope=touched, validate=False)
+    return table.read(last_batch).select(*CUSTOMER_OUTPUT_COLUMNS)
 
 
 def _quarantine_rows(sequenced: DataFrame) -> DataFrame:
@@ -124,11 +127,16 @@ def change_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_batch_net_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net change set the batches cause against the base table, with applied-event counts."""
+    """Net change set the batches cause against the base table, with applied-event counts.
+
+    Only keys named by an event can differ, so both sides of the diff are
+    limited to those keys.
+    """
     base, state = batch_applied_state(spark, data_dir)
     final = state.where("_present").select(*CUSTOMER_COLUMNS)
     counts = state.select(*KEYS, "events")
-    changes = diff(base.select(*CUSTOMER_COLUMNS), final, KEYS)
+    before = base.join(state.select(*KEYS), KEYS, "left_semi").select(*CUSTOMER_COLUMNS)
+    changes = diff(before, final, KEYS)
     return changes.join(counts, KEYS, "left").select(
         *CUSTOMER_OUTPUT_COLUMNS, "cdc", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.events import apply_events
+from ledgerline.operators.events import final_state, sequence_events
 from ledgerline.table.versioned import VersionedTable
 
 
@@ -72,8 +72,12 @@ class ChangeEventStream:
             .distinct()
         )
         base = self.table.state_at(self.base_version).join(touched, keys, "left_semi")
-        rows = apply_events(base, seen, keys, self.table.columns, self.order_by, self.cdc_col)
-        self.table.load(rows, label, tag=False, scope=touched, validate=False)
+        state = final_state(
+            sequence_events(base, seen, keys, self.table.columns, self.order_by, self.cdc_col), keys, self.table.columns
+        )
+        rows = state.where("_present").select(*self.table.columns)
+        # Keys whose events were all invalid are not in ``state`` and keep their rows.
+        self.table.load(rows, label, tag=False, scope=state.select(*keys), validate=False)
 
     def start(self, trigger_once: bool = False):
         stream = (
