@@ -2,7 +2,7 @@
 
 Both extracts are read from ``customer_extracts`` by label, de-duplicated,
 and checked: a NULL key or a key with conflicting rows fails the job.  The
-change set between them is the reference input of the merge operators.
+change set between them is the input of the merge operators.
 """
 
 from __future__ import annotations

@@ -46,7 +46,6 @@ from ledgerline.functions.columns import (
     FEED_INSERT,
     INSERT,
     UPDATE,
-    all_of,
     any_null,
     label_to_tag_py,
     values_differ,
@@ -550,7 +549,7 @@ class VersionedTable:
         return pairs
 
     def resolve(self, ref: int | str, journal: JournalState | None = None) -> int:
-        """Version id of a reference: a ``str`` is always a tag, an ``int`` a version."""
+        """Version id of a tag or version: a ``str`` is always a tag, an ``int`` a version."""
         journal = journal or self.journal()
         if isinstance(ref, str):
             if ref not in journal.tags:
