@@ -29,12 +29,13 @@ from ledgerline.operators.events import (
     sequence_events,
     skipped_events,
 )
-from ledgerline.plans.customer_series import load_customer_series, series_table
+from ledgerline.plans.customer_series import series_table
 from ledgerline.sources.extracts import read_table
 from ledgerline.table.storage import scratch_path
 
 KEYS = [CUSTOMER_KEY]
 EVENT_ORDER = ["emitted_at", "change_id"]
+BATCH_LABEL_PREFIX = "change_batches:"
 EVENT_COLUMNS = ["change_id", "batch_label", "emitted_at", "cdc", *CUSTOMER_COLUMNS]
 
 
@@ -82,10 +83,14 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     the extract series, tagged with the last batch label; skipped events are
     written beside it with their reason.
     """
+    series = series_table(spark, data_dir)
     path = scratch_path(spark, "customer-with-batches", os.path.abspath(data_dir))
-    table, results = load_customer_series(spark, data_dir, path)
+    # A fork shares the series' log files; the batch version is written to the fork only.
+    table = series.fork(path)
     journal = table.journal()
-    last_extract = max((r.version for r in results if r.accepted), default=0)
+    last_extract = max(
+        (v for v, c in journal.commits.items() if not (c["label"] or "").startswith(BATCH_LABEL_PREFIX)), default=0
+    )
     base = table.state_at(last_extract, journal)
     events = _unique_events(spark, data_dir)
     sequenced = sequence_events(base, events, KEYS, CUSTOMER_COLUMNS, EVENT_ORDER)
@@ -93,7 +98,7 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     last_batch = events.agg(F.max("batch_label")).first()[0]
     if last_batch is None:
         return base.select(*CUSTOMER_OUTPUT_COLUMNS)
-    label = f"change_batches:{last_batch}"
+    label = f"{BATCH_LABEL_PREFIX}{last_batch}"
     if label not in journal.loaded_labels():
         quarantine = _quarantine_rows(sequenced)
         quarantine.write.parquet(f"{path}/quarantine/{last_batch}-{uuid.uuid4().hex[:12]}")

@@ -71,7 +71,7 @@ class ChangeEventStream:
             .join(touched, keys, "left_semi")
             .distinct()
         )
-        base = self.table.state_at(self.base_version).join(touched, keys, "left_semi")
+        base = self.table.state_at(self.base_version, keys=touched)
         state = final_state(
             sequence_events(base, seen, keys, self.table.columns, self.order_by, self.cdc_col), keys, self.table.columns
         )

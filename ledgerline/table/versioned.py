@@ -81,6 +81,7 @@ JOURNAL_SCHEMA = StructType(
         StructField("total_records", LongType(), True),
         StructField("event_time", TimestampType(), True),
         StructField("reason", StringType(), True),
+        StructField("log_root", StringType(), True),
     ]
 )
 
@@ -130,6 +131,17 @@ class JournalState:
     def committed_runs(self) -> list[str]:
         return sorted({c["run_id"] for c in self.commits.values()})
 
+    def runs_by_log_root(self, own_root: str) -> dict[str, dict[str, list[int]]]:
+        """Committed versions per run, grouped by the log folder holding their files.
+
+        A forked table's early versions live in the log of the table it was
+        forked from; its own versions live in its own log.
+        """
+        roots: dict[str, dict[str, list[int]]] = {}
+        for v, c in sorted(self.commits.items()):
+            roots.setdefault(c["log_root"] or own_root, {}).setdefault(c["run_id"], []).append(v)
+        return roots
+
     def loaded_labels(self) -> set[str]:
         return {c["label"] for c in self.commits.values() if c["label"] is not None} | set(self.rejects)
 
@@ -441,9 +453,7 @@ class VersionedTable:
             *self.columns, F.element_at(mapping, F.col("_label")).cast("bigint").alias("_v")
         )
         if base_v > 0:
-            base = self.state_at(base_v, journal)
-            if scope is not None:
-                base = base.join(scope.select(*self.keys).distinct(), self.keys, "left_semi")
+            base = self.state_at(base_v, journal, keys=scope)
             base = base.select(*self.columns, F.lit(base_v).cast("bigint").alias("_v"))
             both = base.unionByName(new)
         else:
@@ -569,22 +579,70 @@ class VersionedTable:
         only the needed version folders are listed and read.
         """
         journal = journal or self.journal()
-        df = self._log_files(journal)
-        cond = F.col("_run").isin(journal.committed_runs()) if journal.commits else F.lit(False)
-        if after is not None:
-            cond = cond & (F.col("_version") > F.lit(after))
-        if upto is not None:
-            cond = cond & (F.col("_version") <= F.lit(upto))
-        return df.where(cond).drop("_run")
-
-    def _log_files(self, journal: JournalState) -> DataFrame:
-        """All log files (committed or not); an empty frame before the first commit."""
-        if not journal.commits or not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], self.log_schema)
-        return self.spark.read.schema(self.log_schema).parquet(self.log_path)
-
-    def state_at(self, version: int, journal: JournalState | None = None) -> DataFrame:
-        """The table's rows as of ``version`` (an int; see ``read`` for tags)."""
+        return self._committed_log(journal, after, upto).drop("_run")
+
+    def _committed_log(
+        self, journal: JournalState, after: int | None = None, upto: int | None = None, file_info: bool = False
+    ) -> DataFrame:
+        """Committed log rows, read from every log folder the journal points at."""
+        parts = []
+        for root, runs in journal.runs_by_log_root(self.log_path).items():
+            if not path_exists(self.spark, root):
+                continue
+            df = self.spark.read.schema(self.log_schema).parquet(root)
+            cond = any_of([(F.col("_run") == run) & F.col("_version").isin(versions) for run, versions in runs.items()])
+            if after is not None:
+                cond = cond & (F.col("_version") > F.lit(after))
+            if upto is not None:
+                cond = cond & (F.col("_version") <= F.lit(upto))
+            df = df.where(cond)
+            if file_info:
+                df = df.select(
+                    "*",
+                    F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_size").alias("file_size_in_bytes"),
+                )
+            parts.append(df)
+        if not parts:
+            empty = self.spark.createDataFrame([], self.log_schema)
+            if file_info:
+                empty = empty.select("*", F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("file_size_in_bytes"))
+            return empty
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def fork(self, path: str, ref: int | str | None = None) -> "VersionedTable":
+        """A new table at ``path`` whose history is this table's up to ``ref`` (latest by default).
+
+        Only journal rows are written: the new table's early versions keep
+        pointing at this table's log files, so nothing is copied however large
+        the table is.  Later loads into the fork write to the fork's own log
+        and leave this table unchanged.
+        """
+        journal = self.journal()
+        version = journal.last_version if ref is None else self.resolve(ref, journal)
+        fork = VersionedTable(self.spark, path, self.schema, self.keys)
+        if fork.exists():
+            return fork
+        events = []
+        for e in journal.events:
+            if e["event"] == "commit" and e["snapshot_id"] <= version:
+                events.append({**e, "log_root": e["log_root"] or self.log_path})
+            elif e["event"] == "tag" and e["snapshot_id"] <= version:
+                events.append(dict(e))
+        fork._append_journal(events)
+        return fork
+
+    def state_at(
+        self, version: int, journal: JournalState | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows as of ``version`` (an int; see ``read`` for tags).
+
+        With ``keys`` (a DataFrame of key values) only those keys are read;
+        the log is cut down to them before the per-key window runs.
+        """
         journal = journal or self.journal()
         if version == 0:
             return self.spark.createDataFrame([], self.schema)
@@ -592,6 +650,8 @@ class VersionedTable:
         if saved:
             cp = max(saved)
             base = self.spark.read.schema(self.schema).parquet(f"{self.checkpoint_root}/_version={cp}/_run={journal.checkpoints[cp]}")
+            if keys is not None:
+                base = base.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
             if cp == version:
                 return base
             changes = self.log(after=cp, upto=version, journal=journal)
@@ -603,6 +663,8 @@ class VersionedTable:
             ).unionByName(changes)
         else:
             images = self.log(upto=version, journal=journal)
+        if keys is not None:
+            images = images.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
         newest = Window.partitionBy(*self.keys).orderBy(F.col("_version").desc(), F.col("_change_type").desc())
         return (
             images.withColumn("_rn", F.row_number().over(newest))
@@ -754,17 +816,9 @@ class VersionedTable:
         """
         journal = self.journal()
         last = journal.last_version
-        if not journal.commits or not path_exists(self.spark, self.log_path):
+        if not journal.commits:
             return self.spark.createDataFrame([], FILES_SCHEMA)
-        log = (
-            self._log_files(journal)
-            .where(F.col("_run").isin(journal.committed_runs()) & (F.col("_version") <= last))
-            .select(
-                "*",
-                F.col("_metadata.file_path").alias("file_path"),
-                F.col("_metadata.file_size").alias("file_size_in_bytes"),
-            )
-        )
+        log = self._committed_log(journal, upto=last, file_info=True)
         newest = Window.partitionBy(*self.keys).orderBy(F.col("_version").desc(), F.col("_change_type").desc())
         live = log.withColumn("_rn", F.row_number().over(newest)).where(
             (F.col("_rn") == 1) & (F.col("_change_type") == FEED_INSERT)

@@ -195,3 +195,19 @@ def test_history_and_audit_log(loaded):
     assert history == [(1, None), (2, 1), (3, 2), (4, 3), (5, 4), (6, 5)]
     audit = [(r["seq"], r["event"], r["latest_snapshot_id"]) for r in table.audit_log().orderBy("seq").collect()]
     assert audit[:4] == [(1, "commit", 1), (2, "tag", 1), (3, "commit", 2), (4, "tag", 2)]
+
+
+def test_fork_shares_history_and_leaves_the_parent_alone(spark, loaded):
+    table, _, months = loaded
+    from ledgerline.table.storage import scratch_path
+
+    fork = table.fork(scratch_path(spark, "test-fork", fresh=True), "2024_03_01")
+    assert fork.journal().last_version == 3
+    assert rows_of(fork.read("2024_02_01")) == rows_of(table.read("2024_02_01"))
+    changed = dict(months[2])
+    changed["Z"] = customer("Z")
+    result = fork.load(fork.spark.createDataFrame(list(changed.values()), customer_schema()), "side")
+    assert (result.version, result.inserted) == (4, 1)
+    assert fork.read("side").count() == 11
+    assert table.journal().last_version == 6
+    assert table.read(4).count() == 11 and rows_of(table.read(4)) != rows_of(fork.read(4))
