@@ -329,12 +329,14 @@ def read_as_of_tag(spark: SparkSession, data_dir: str, tag: str = "2023_07_01")
     return ranked.select(*CUSTOMER_OUTPUT_COLUMNS, "sort_rank")
 
 
-def read_as_of_version(spark: SparkSession, data_dir: str, version: int = 5) -> DataFrame:
-    """The table as it stood after version ``version`` (an int; text is a tag)."""
+def read_as_of_version(spark: SparkSession, data_dir: str, version: int | str = 5) -> DataFrame:
+    """The table as it stood after version ``version``.
+
+    An int is a version number; a text argument is always read as a tag name,
+    never converted to a number.  Unknown versions and tags are errors.
+    """
     table = series_table(spark, data_dir)
-    if isinstance(version, str):
-        raise TableError("a version number must be an int; text names a tag")
-    return table.read(int(version)).select(*CUSTOMER_OUTPUT_COLUMNS)
+    return table.read(version).select(*CUSTOMER_OUTPUT_COLUMNS)
 
 
 def read_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
