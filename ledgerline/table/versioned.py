@@ -450,28 +450,57 @@ class VersionedTable:
         last_v = max(versions.values())
         mapping = F.create_map(*[x for label, v in versions.items() for x in (F.lit(label), F.lit(v))])
         new = candidates.where(F.col("_label").isin(list(versions))).select(
-            *self.columns, F.element_at(mapping, F.col("_label")).cast("bigint").alias("_v")
+            *self.columns,
+            F.element_at(mapping, F.col("_label")).cast("bigint").alias("_v"),
+            F.lit(1).alias("_src"),
+            F.lit(FEED_INSERT).alias("_ct"),
         )
         if base_v > 0:
-            base = self.state_at(base_v, journal, keys=scope)
-            base = base.select(*self.columns, F.lit(base_v).cast("bigint").alias("_v"))
-            both = base.unionByName(new)
+            # The committed images up to the base version go into the same
+            # shuffle as the new rows: one window per key both finds the base
+            # state (the key's last image, if it is an INSERT) and compares
+            # consecutive versions, so the base state is never shuffled twice.
+            history = self._images(base_v, journal, keys=scope).select(
+                *self.columns,
+                F.col("_version").alias("_v"),
+                F.lit(0).alias("_src"),
+                F.col("_change_type").alias("_ct"),
+            )
+            both = history.unionByName(new)
         else:
             both = new
-        w = Window.partitionBy(*self.keys).orderBy("_v")
+        w = Window.partitionBy(*self.keys).orderBy("_v", "_src", "_ct")
         seq = both.select(
             *self.columns,
             "_v",
+            "_src",
+            "_ct",
             F.lag("_v").over(w).alias("_pv"),
+            F.lag("_src").over(w).alias("_psrc"),
+            F.lag("_ct").over(w).alias("_pct"),
             F.lead("_v").over(w).alias("_nv"),
+            F.lead("_src").over(w).alias("_nsrc"),
             F.lag(F.struct(*self.payload)).over(w).alias("_prev"),
         )
-        is_new = F.col("_v") > F.lit(base_v)
-        was_present = F.coalesce(F.col("_pv") == F.col("_v") - 1, F.lit(False))
+        is_new = F.col("_src") == 1
+        follows_new = (F.col("_psrc") == 1) & (F.col("_pv") == F.col("_v") - 1)
+        follows_base = (
+            (F.col("_psrc") == 0) & (F.col("_pct") == FEED_INSERT) & (F.col("_v") == F.lit(base_v + 1))
+        )
+        was_present = F.coalesce(follows_new | follows_base, F.lit(False))
         changed = any_of([values_differ(F.col(f"_prev.{c}"), F.col(c)) for c in self.payload])
         updated = is_new & was_present & changed
         inserted = is_new & ~was_present
-        gone_next = (F.col("_nv").isNull() | (F.col("_nv") != F.col("_v") + 1)) & (F.col("_v") < F.lit(last_v))
+        not_next = F.col("_nv").isNull() | (F.col("_nv") != F.col("_v") + 1)
+        gone_next = is_new & not_next & (F.col("_v") < F.lit(last_v))
+        # A key of the base state (its last committed image is an INSERT) that
+        # has no row in the first new version is deleted there.
+        last_base_image = ~is_new & (F.col("_nsrc").isNull() | (F.col("_nsrc") == 1)) & (F.col("_ct") == FEED_INSERT)
+        base_gone = (
+            last_base_image
+            & (F.col("_nv").isNull() | (F.col("_nv") != F.lit(base_v + 1)))
+            & F.lit(base_v < last_v)
+        )
 
         def image(values: dict[str, Column], change_type: str, cdc: Column, version: Column) -> Column:
             return F.struct(
@@ -490,6 +519,7 @@ class VersionedTable:
                 image(current, FEED_INSERT, F.when(updated, F.lit(UPDATE)).otherwise(F.lit(INSERT)), F.col("_v")),
             ),
             F.when(gone_next, image(current, FEED_DELETE, F.lit(DELETE), F.col("_v") + 1)),
+            F.when(base_gone, image(current, FEED_DELETE, F.lit(DELETE), F.lit(base_v + 1).cast("bigint"))),
         )
         log_rows = seq.select(F.inline(F.filter(images, lambda x: x.isNotNull()))).withColumn(
             "_run", F.lit(run_id)
@@ -635,36 +665,42 @@ class VersionedTable:
         fork._append_journal(events)
         return fork
 
-    def state_at(
-        self, version: int, journal: JournalState | None = None, keys: DataFrame | None = None
-    ) -> DataFrame:
-        """The table's rows as of ``version`` (an int; see ``read`` for tags).
-
-        With ``keys`` (a DataFrame of key values) only those keys are read;
-        the log is cut down to them before the per-key window runs.
-        """
-        journal = journal or self.journal()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
+    def _images(self, version: int, journal: JournalState, keys: DataFrame | None = None) -> DataFrame:
+        """Committed row images up to ``version``: the latest saved state at or
+        before it (as INSERT images) plus the later log, optionally cut down to
+        ``keys``."""
         saved = [v for v in journal.checkpoints if v <= version]
         if saved:
             cp = max(saved)
-            base = self.spark.read.schema(self.schema).parquet(f"{self.checkpoint_root}/_version={cp}/_run={journal.checkpoints[cp]}")
-            if keys is not None:
-                base = base.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
-            if cp == version:
-                return base
-            changes = self.log(after=cp, upto=version, journal=journal)
+            base = self.spark.read.schema(self.schema).parquet(
+                f"{self.checkpoint_root}/_version={cp}/_run={journal.checkpoints[cp]}"
+            )
             images = base.select(
                 *self.columns,
                 F.lit(FEED_INSERT).alias("_change_type"),
                 F.lit(INSERT).alias("_cdc"),
                 F.lit(cp).cast("bigint").alias("_version"),
-            ).unionByName(changes)
+            ).unionByName(self.log(after=cp, upto=version, journal=journal))
         else:
             images = self.log(upto=version, journal=journal)
         if keys is not None:
             images = images.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+        return images
+
+    def state_at(
+        self, version: int, journal: JournalState | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows as of ``version`` (an int; see ``read`` for tags).
+
+        Per key, the newest image up to ``version`` wins and is kept when it
+        is an INSERT.  Spark plans the top-1 per key as a ``WindowGroupLimit``
+        that already runs before the shuffle.  With ``keys`` (a DataFrame of
+        key values) only those keys are read.
+        """
+        journal = journal or self.journal()
+        if version == 0:
+            return self.spark.createDataFrame([], self.schema)
+        images = self._images(version, journal, keys)
         newest = Window.partitionBy(*self.keys).orderBy(F.col("_version").desc(), F.col("_change_type").desc())
         return (
             images.withColumn("_rn", F.row_number().over(newest))

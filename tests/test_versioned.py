@@ -211,3 +211,22 @@ def test_fork_shares_history_and_leaves_the_parent_alone(spark, loaded):
     assert fork.read("side").count() == 11
     assert table.journal().last_version == 6
     assert table.read(4).count() == 11 and rows_of(table.read(4)) != rows_of(fork.read(4))
+
+
+def test_one_label_at_a_time_equals_one_run(spark, loaded):
+    table, results, months = loaded
+    from ledgerline.table.storage import scratch_path
+
+    step = VersionedTable(spark, scratch_path(spark, "test-steps", fresh=True), customer_schema(), ["customer_number"])
+    rows = rows_frame(spark, months)
+    stepped = []
+    for i, label in enumerate(LABELS):
+        stepped += step.load_series(rows, [label])
+        if i == 2:
+            step.save_checkpoint(label)
+    assert [(r.version, r.rows, r.inserted, r.updated, r.deleted) for r in stepped] == [
+        (r.version, r.rows, r.inserted, r.updated, r.deleted) for r in results
+    ]
+    for label in LABELS:
+        assert rows_of(step.read(label)) == rows_of(table.read(label))
+    assert rows_of(step.changes()) == rows_of(table.changes())
