@@ -61,19 +61,18 @@ def _unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_events(spark, data_dir).select(*EVENT_COLUMNS).distinct()
 
 
-def _sequenced(spark: SparkSession, data_dir: str, base: DataFrame) -> DataFrame:
-    return sequence_events(base, _unique_events(spark, data_dir), KEYS, CUSTOMER_COLUMNS, EVENT_ORDER)
-
-
-def _base_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_table(spark, data_dir).read()
+def _sequenced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(base rows of the keys events name, sequenced events)."""
+    events = _unique_events(spark, data_dir)
+    named = events.where(F.col(CUSTOMER_KEY).isNotNull()).select(*KEYS)
+    base = series_table(spark, data_dir).read_keys(named)
+    return base, sequence_events(base, events, KEYS, CUSTOMER_COLUMNS, EVENT_ORDER)
 
 
 def batch_applied_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(base table, per-key final state with applied-event counts)."""
-    base = _base_table(spark, data_dir)
-    state = final_state(_sequenced(spark, data_dir, base), KEYS, CUSTOMER_COLUMNS)
-    return base, state
+    """(base rows of the keys events name, per-key final state with applied-event counts)."""
+    base, sequenced = _sequenced(spark, data_dir)
+    return base, final_state(sequenced, KEYS, CUSTOMER_COLUMNS)
 
 
 def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,22 +90,25 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     last_extract = max(
         (v for v, c in journal.commits.items() if not (c["label"] or "").startswith(BATCH_LABEL_PREFIX)), default=0
     )
-    base = table.state_at(last_extract, journal)
     events = _unique_events(spark, data_dir)
-    sequenced = sequence_events(base, events, KEYS, CUSTOMER_COLUMNS, EVENT_ORDER)
-    state = final_state(sequenced, KEYS, CUSTOMER_COLUMNS)
     last_batch = events.agg(F.max("batch_label")).first()[0]
     if last_batch is None:
-        return base.select(*CUSTOMER_OUTPUT_COLUMNS)
+        return table.state_at(last_extract, journal).select(*CUSTOMER_OUTPUT_COLUMNS)
     label = f"{BATCH_LABEL_PREFIX}{last_batch}"
     if label not in journal.loaded_labels():
-        quarantine = _quarantine_rows(sequenced)
-        quarantine.write.parquet(f"{path}/quarantine/{last_batch}-{uuid.uuid4().hex[:12]}")
-        # Only the keys the events name can change: the new version is
-        # written for those keys alone.
-        touched = state.select(*KEYS)
-        changed = state.where("_present").select(*CUSTOMER_COLUMNS)
-        table.load(changed, label, tag=last_batch, scope=touched, validate=False)
+        # Only keys named by an event can change, so only their base rows are read.
+        named = events.where(F.col(CUSTOMER_KEY).isNotNull()).select(*KEYS)
+        base = table.state_at(last_extract, journal, keys=named)
+        # The sequenced events feed both the quarantine and the new version.
+        sequenced = sequence_events(base, events, KEYS, CUSTOMER_COLUMNS, EVENT_ORDER).persist()
+        try:
+            quarantine = _quarantine_rows(sequenced)
+            quarantine.write.parquet(f"{path}/quarantine/{last_batch}-{uuid.uuid4().hex[:12]}")
+            state = final_state(sequenced, KEYS, CUSTOMER_COLUMNS)
+            changed = state.where("_present").select(*CUSTOMER_COLUMNS)
+            table.load(changed, label, tag=last_batch, scope=state.select(*KEYS), validate=False)
+        finally:
+            sequenced.unpersist()
     return table.read(last_batch).select(*CUSTOMER_OUTPUT_COLUMNS)
 
 
@@ -127,8 +129,8 @@ def change_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``missing_key`` depend on the key's presence at the event's place in
     its per-key order.
     """
-    base = _base_table(spark, data_dir)
-    return _quarantine_rows(_sequenced(spark, data_dir, base))
+    _, sequenced = _sequenced(spark, data_dir)
+    return _quarantine_rows(sequenced)
 
 
 def change_batch_net_effect(spark: SparkSession, data_dir: str) -> DataFrame:

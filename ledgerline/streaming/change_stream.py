@@ -74,10 +74,13 @@ class ChangeEventStream:
         base = self.table.state_at(self.base_version, keys=touched)
         state = final_state(
             sequence_events(base, seen, keys, self.table.columns, self.order_by, self.cdc_col), keys, self.table.columns
-        )
-        rows = state.where("_present").select(*self.table.columns)
-        # Keys whose events were all invalid are not in ``state`` and keep their rows.
-        self.table.load(rows, label, tag=False, scope=state.select(*keys), validate=False)
+        ).persist()
+        try:
+            rows = state.where("_present").select(*self.table.columns)
+            # Keys whose events were all invalid are not in ``state`` and keep their rows.
+            self.table.load(rows, label, tag=False, scope=state.select(*keys), validate=False)
+        finally:
+            state.unpersist()
 
     def start(self, trigger_once: bool = False):
         stream = (

@@ -708,6 +708,12 @@ class VersionedTable:
             .select(*self.columns)
         )
 
+    def read_keys(self, keys: DataFrame, ref: int | str | None = None) -> DataFrame:
+        """Rows of the given keys as of a tag or version (latest by default)."""
+        journal = self.journal()
+        version = journal.last_version if ref is None else self.resolve(ref, journal)
+        return self.state_at(version, journal, keys=keys)
+
     def read(self, ref: int | str | None = None) -> DataFrame:
         """The table as of a tag (``str``) or version (``int``); latest by default."""
         journal = self.journal()
