@@ -30,7 +30,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -53,6 +53,10 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.table.storage import path_exists
 
+# Loads of up to this many versions count their changes with observed metrics
+# during the write; longer backfills count them by reading the new log back.
+MAX_OBSERVED_VERSIONS = 200
+
 # Tag lists up to this many rows are broadcast to the join with row images.
 MAX_BROADCAST_TAGS = 100_000
 
@@ -270,6 +274,7 @@ class VersionedTable:
         refuse: dict[str, str] | None = None,
         scope: DataFrame | None = None,
         validate: bool = True,
+        checkpoint_every: int | None = None,
     ) -> list[LoadResult]:
         """Load full extracts in the order of ``labels``; one version per accepted extract.
 
@@ -285,6 +290,10 @@ class VersionedTable:
         scope without a row are deleted.  Streaming loads use this to apply a
         micro-batch without rereading the whole table.
 
+        ``checkpoint_every=K`` saves the state whenever a load crosses a
+        multiple of K versions, so reads replay at most about K versions of
+        log on long histories.
+
         ``validate=False`` skips the key checks for rows that are known to be
         keyed already (rows this library derived itself).
 
@@ -307,8 +316,13 @@ class VersionedTable:
         done = journal.loaded_labels()
         pending = [label for label in labels if label not in done]
         if pending:
+            before = journal.last_version
             added = self._load_pending(rows, label_col, pending, journal, tag, tag_of, refuse or {}, scope, validate)
             journal = self._journal_of(journal.events + added)
+            after = journal.last_version
+            if checkpoint_every and after // checkpoint_every > before // checkpoint_every:
+                self.save_checkpoint(after)
+                journal = self.journal()
         return self.report(labels, journal)
 
     def report(self, labels: Sequence[str], journal: JournalState | None = None) -> list[LoadResult]:
@@ -524,6 +538,23 @@ class VersionedTable:
         log_rows = seq.select(F.inline(F.filter(images, lambda x: x.isNotNull()))).withColumn(
             "_run", F.lit(run_id)
         )
+        new_versions = sorted(set(versions.values()))
+        if len(new_versions) <= MAX_OBSERVED_VERSIONS:
+            # Count each version's changes while the log is written: no second pass.
+            observation = Observation(f"load-{run_id}")
+            counted = log_rows.observe(
+                observation,
+                *[
+                    F.count_if((F.col("_version") == v) & (F.col("_change_type") == t) & (F.col("_cdc") == c)).alias(
+                        f"{name}{v}"
+                    )
+                    for v in new_versions
+                    for name, t, c in (("i", FEED_INSERT, INSERT), ("u", FEED_INSERT, UPDATE), ("d", FEED_DELETE, DELETE))
+                ],
+            )
+            counted.write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
+            metrics = observation.get
+            return {v: (metrics[f"i{v}"], metrics[f"u{v}"], metrics[f"d{v}"]) for v in new_versions}
         log_rows.write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
         written = (
             self.spark.read.schema(self.log_schema)
@@ -708,6 +739,12 @@ class VersionedTable:
             .select(*self.columns)
         )
 
+    def register(self, name: str, ref: int | str | None = None) -> DataFrame:
+        """Expose the table as of a tag or version (latest by default) as a temporary view."""
+        df = self.read(ref)
+        df.createOrReplaceTempView(name)
+        return self.spark.table(name)
+
     def read_keys(self, keys: DataFrame, ref: int | str | None = None) -> DataFrame:
         """Rows of the given keys as of a tag or version (latest by default)."""
         journal = self.journal()

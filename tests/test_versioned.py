@@ -230,3 +230,15 @@ def test_one_label_at_a_time_equals_one_run(spark, loaded):
     for label in LABELS:
         assert rows_of(step.read(label)) == rows_of(table.read(label))
     assert rows_of(step.changes()) == rows_of(table.changes())
+
+
+def test_periodic_checkpoints_and_views(spark, table_dir):
+    months = scenario()
+    table = VersionedTable(spark, table_dir, customer_schema(), ["customer_number"])
+    for label in LABELS:
+        table.load_series(rows_frame(spark, months), [label], checkpoint_every=2)
+    assert sorted(table.journal().checkpoints) == [2, 4, 6]
+    for label, month in zip(LABELS, months):
+        assert table.read(label).count() == len(month)
+    view = table.register("customers_at_march", "2024_03_01")
+    assert spark.sql("SELECT count(*) FROM customers_at_march").first()[0] == view.count() == 10
