@@ -65,11 +65,13 @@ class ChangeEventStream:
         events = batch.select(*[f.name for f in self.event_schema.fields]).distinct()
         events.write.mode("append").parquet(self.event_store)
         touched = events.where(F.col(keys[0]).isNotNull()).select(*keys).distinct()
+        # Every event seen so far for the touched keys: read once per micro-batch.
         seen = (
             self.spark.read.schema(self.event_schema)
             .parquet(self.event_store)
             .join(touched, keys, "left_semi")
             .distinct()
+            .persist()
         )
         base = self.table.state_at(self.base_version, keys=touched)
         state = final_state(
@@ -81,6 +83,7 @@ class ChangeEventStream:
             self.table.load(rows, label, tag=False, scope=state.select(*keys), validate=False)
         finally:
             state.unpersist()
+            seen.unpersist()
 
     def start(self, trigger_once: bool = False):
         stream = (
