@@ -26,6 +26,7 @@ tags and counts ever reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -150,6 +151,18 @@ class JournalState:
         return {c["label"] for c in self.commits.values() if c["label"] is not None} | set(self.rejects)
 
 
+_WRITE_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _write_lock(path: str) -> threading.RLock:
+    """One lock per table folder: jobs running in threads of one application
+    take turns writing the same table.  Writers in separate applications must
+    still be kept apart by whoever schedules them."""
+    with _LOCKS_GUARD:
+        return _WRITE_LOCKS.setdefault(path, threading.RLock())
+
+
 def _now(after: dt.datetime | None) -> dt.datetime:
     now = dt.datetime.now(dt.timezone.utc)
     if after is not None:
@@ -309,6 +322,10 @@ class VersionedTable:
         version compares each key's consecutive images, and the resulting
         change log for all new versions is written in one append.
         """
+        with _write_lock(self.path):
+            return self._load_series(rows, labels, label_col, tag, tag_of, refuse, scope, validate, checkpoint_every)
+
+    def _load_series(self, rows, labels, label_col, tag, tag_of, refuse, scope, validate, checkpoint_every):
         self.create()
         tag_of = tag_of or label_to_tag_py
         labels = list(labels)
@@ -574,6 +591,10 @@ class VersionedTable:
     def create_tag(self, name: str, version: int | None = None) -> None:
         """Name a version.  Re-creating a tag for the same version is a no-op;
         a tag that names another version is an error and changes nothing."""
+        with _write_lock(self.path):
+            return self._create_tag(name, version)
+
+    def _create_tag(self, name: str, version: int | None = None) -> None:
         journal = self.journal()
         version = journal.last_version if version is None else int(version)
         if version not in journal.commits:
@@ -600,6 +621,10 @@ class VersionedTable:
         Fails without tagging anything when the counts differ.  Returns
         ``(seq, snapshot_id, tag)`` pairs, ``seq`` counting from 0.
         """
+        with _write_lock(self.path):
+            return self._backfill_tags(labels)
+
+    def _backfill_tags(self, labels: Sequence[str]) -> list[tuple[int, int, str]]:
         journal = self.journal()
         versions = sorted(journal.commits)
         names = [label_to_tag_py(label) for label in labels]
@@ -682,6 +707,10 @@ class VersionedTable:
         the table is.  Later loads into the fork write to the fork's own log
         and leave this table unchanged.
         """
+        with _write_lock(path.rstrip("/")):
+            return self._fork(path, ref)
+
+    def _fork(self, path: str, ref: int | str | None) -> "VersionedTable":
         journal = self.journal()
         version = journal.last_version if ref is None else self.resolve(ref, journal)
         fork = VersionedTable(self.spark, path, self.schema, self.keys)
@@ -763,6 +792,10 @@ class VersionedTable:
         Later reads of that version or newer start from it and replay only
         the later log.  Returns the folder written.
         """
+        with _write_lock(self.path):
+            return self._save_checkpoint(ref)
+
+    def _save_checkpoint(self, ref: int | str) -> str:
         journal = self.journal()
         version = self.resolve(ref, journal)
         run_id = uuid.uuid4().hex
