@@ -317,10 +317,11 @@ class VersionedTable:
         skipped, so re-running a stopped series resumes it and re-running a
         finished one adds nothing.
 
-        The whole series is computed by one job: the latest committed state
-        and every new extract are shuffled once by key, a window ordered by
-        version compares each key's consecutive images, and the resulting
-        change log for all new versions is written in one append.
+        The whole series is computed by one job: the committed row images
+        (from the latest saved checkpoint on) and every new extract are
+        shuffled once by key, a window ordered by version finds each key's
+        current row and compares its consecutive images, and the change log
+        of all new versions is written in one append.
         """
         with _write_lock(self.path):
             return self._load_series(rows, labels, label_col, tag, tag_of, refuse, scope, validate, checkpoint_every)
