@@ -58,6 +58,9 @@ from ledgerline.table.storage import path_exists
 # during the write; longer backfills count them by reading the new log back.
 MAX_OBSERVED_VERSIONS = 200
 
+# Up to this many tags, each row image picks its tagged versions from a literal list.
+MAX_INLINE_TAGS = 1_000
+
 # Tag lists up to this many rows are broadcast to the join with row images.
 MAX_BROADCAST_TAGS = 100_000
 
@@ -854,24 +857,31 @@ class VersionedTable:
     def states_at_tags(self, journal: JournalState | None = None) -> DataFrame:
         """The state at every tag in one pass, with ``tag`` and ``snapshot_id``.
 
-        Each image's lifetime is expanded into the versions it covers and
-        equi-joined to the tag list.  The tag list has one row per tag and is
-        broadcast when the journal shows it is small.
+        Each row image lives over ``[from_version, to_version)``.  With a
+        modest number of tags every image picks the tagged versions inside its
+        lifetime from a literal list, so untagged versions (for example many
+        stream micro-batches) cost nothing.  With very many tags the lifetime
+        is expanded into its versions and equi-joined to the tag list, which
+        is broadcast when the journal shows it is small.
         """
         journal = journal or self.journal()
         last = journal.last_version
-        tags = self.spark.createDataFrame(
-            [(t, v) for t, v in journal.tags.items()], "tag string, snapshot_id bigint"
-        )
-        lives = self.image_lifetimes(journal).withColumn(
-            "_covers",
-            F.sequence(
-                F.col("from_version"),
-                F.coalesce(F.col("to_version") - 1, F.lit(last).cast("bigint")),
-            ),
+        lives = self.image_lifetimes(journal)
+        until = F.coalesce(F.col("to_version"), F.lit(last + 1).cast("bigint"))
+        tag_pairs = sorted(journal.tags.items(), key=lambda kv: (kv[1], kv[0]))
+        if len(tag_pairs) <= MAX_INLINE_TAGS:
+            tagged = F.array(
+                *[F.struct(F.lit(t).alias("tag"), F.lit(v).cast("bigint").alias("snapshot_id")) for t, v in tag_pairs]
+            ) if tag_pairs else F.array().cast("array<struct<tag:string,snapshot_id:bigint>>")
+            inside = F.filter(
+                tagged, lambda x: (x["snapshot_id"] >= F.col("from_version")) & (x["snapshot_id"] < until)
+            )
+            return lives.select(*self.columns, F.inline(inside)).select("tag", "snapshot_id", *self.columns)
+        tags = self.spark.createDataFrame(tag_pairs, "tag string, snapshot_id bigint")
+        expanded = lives.select(
+            *self.columns, F.explode(F.sequence(F.col("from_version"), until - 1)).alias("snapshot_id")
         )
-        expanded = lives.select(*self.columns, F.explode("_covers").alias("snapshot_id"))
-        if len(journal.tags) <= MAX_BROADCAST_TAGS:
+        if len(tag_pairs) <= MAX_BROADCAST_TAGS:
             tags = F.broadcast(tags)
         return expanded.join(tags, "snapshot_id").select("tag", "snapshot_id", *self.columns)
 

@@ -242,3 +242,12 @@ def test_periodic_checkpoints_and_views(spark, table_dir):
         assert table.read(label).count() == len(month)
     view = table.register("customers_at_march", "2024_03_01")
     assert spark.sql("SELECT count(*) FROM customers_at_march").first()[0] == view.count() == 10
+
+
+def test_states_at_tags_both_ways_agree(loaded, monkeypatch):
+    table, _, _ = loaded
+    import ledgerline.table.versioned as versioned
+
+    inline = rows_of(table.states_at_tags())
+    monkeypatch.setattr(versioned, "MAX_INLINE_TAGS", 0)
+    assert rows_of(table.states_at_tags()) == inline
