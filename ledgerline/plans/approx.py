@@ -7,10 +7,10 @@ a quantile sketch for lifetime percentiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import CUSTOMER_KEY, DELETE, FEED_INSERT, UPDATE
+from ledgerline.functions.columns import CUSTOMER_KEY, DELETE, FEED_DELETE, FEED_INSERT, UPDATE
 from ledgerline.plans.customer_series import change_pairs, series_table
 from ledgerline.sources.extracts import customer_extract_rows
 
@@ -59,39 +59,26 @@ def approx_change_share(spark: SparkSession, data_dir: str, sample_keys: int = S
     largest = max((c["total_records"] for c in journal.commits.values()), default=0)
     fraction = 1.0 if largest <= sample_keys else sample_keys / largest
     sampled = _in_sample(F.col(CUSTOMER_KEY), fraction)
-    lives = table.image_lifetimes(journal).where(sampled)
-    last = journal.last_version
-    present = (
-        lives.select(
-            F.explode(
-                F.sequence(F.col("from_version"), F.coalesce(F.col("to_version") - 1, F.lit(last).cast("bigint")))
-            ).alias("version")
-        )
-        .groupBy("version")
-        .agg(F.count(F.lit(1)).alias("present"))
-    )
-    log = table.log(after=1, journal=journal).where(sampled)
+    log = table.log(journal=journal).where(sampled)
     one_per_change = (F.col("_change_type") == FEED_INSERT) | (F.col("_cdc") == DELETE)
-    changes = (
-        log.where(one_per_change)
-        .groupBy(F.col("_version").alias("version"))
-        .agg(
-            F.count(F.lit(1)).alias("changed"),
-            F.count_if((F.col("_change_type") == FEED_INSERT) & (F.col("_cdc") != UPDATE)).alias("inserted"),
-        )
+    new_key = (F.col("_change_type") == FEED_INSERT) & (F.col("_cdc") != UPDATE)
+    gone_key = (F.col("_change_type") == FEED_DELETE) & (F.col("_cdc") == DELETE)
+    per_version = log.groupBy(F.col("_version").alias("version")).agg(
+        F.count_if(one_per_change).alias("changed"),
+        F.count_if(new_key).alias("inserted"),
+        F.count_if(gone_key).alias("deleted"),
+    )
+    # One row per version: the running key count is a window over a tiny table.
+    running = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    with_before = per_version.withColumn(
+        "before", F.coalesce(F.sum(F.col("inserted") - F.col("deleted")).over(running), F.lit(0))
     )
     labels = spark.createDataFrame(
         [(v, c["label"]) for v, c in journal.commits.items() if v > 1], "version bigint, extract_label string"
     )
-    before = present.select((F.col("version") + 1).alias("version"), F.col("present").alias("before"))
     share = F.col("changed") / (F.col("before") + F.col("inserted"))
-    return (
-        labels.join(changes, "version", "left")
-        .join(before, "version", "left")
-        .select(
-            "extract_label",
-            F.coalesce(share, F.lit(0.0)).cast("double").alias("approx_share"),
-        )
+    return labels.join(with_before, "version", "left").select(
+        "extract_label", F.coalesce(share, F.lit(0.0)).cast("double").alias("approx_share")
     )
 
 
