@@ -43,3 +43,13 @@ def test_create_tag_rules(spark, sf001):
     with pytest.raises(TableError):
         table.create_tag(first, journal.tags[first] + 1)
     assert table.journal().tags == journal.tags
+
+
+def test_data_files_account_for_every_live_row(spark, sf001):
+    files = cs.data_files(spark, sf001).collect()
+    current = cs.current_table_report(spark, sf001).count()
+    assert sum(f["record_count"] for f in files) == current
+    for f in files:
+        assert f["file_format"] == "PARQUET" and f["file_size_in_bytes"] > 0
+        assert all(0 <= n <= f["record_count"] for n in f["null_value_counts"].values())
+        assert f["lower_bounds"]["customer_number"] <= f["upper_bounds"]["customer_number"]
