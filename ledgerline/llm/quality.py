@@ -174,11 +174,12 @@ def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame, good_from: float) -> DataFrame:
     """The rows of ``documents`` that score ``good_from`` or more.
 
-    Statistics are computed again for the rows rather than joined by id, so rows
-    without an id, or with a repeated one, are judged by their own text.
+    Only statistics are joined with labels, never texts.  They are computed again
+    to judge the rows, so rows without an id, or with a repeated one, are judged
+    by their own text.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    known = with_statistics(documents.select("doc_id", "text").join(labels, "doc_id")).select("statistics", "label").checkpoint()
+    known = with_statistics(documents.select("doc_id", "text")).drop("text").join(labels, "doc_id").checkpoint()
     model = fit(known)
 
     @F.pandas_udf("boolean")
