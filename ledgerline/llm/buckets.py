@@ -16,9 +16,13 @@ NO_ID = 2**63 - 1
 """Stands for a null ``doc_id``, after all others."""
 
 
+def partition_count(documents: DataFrame) -> int:
+    return int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_count(documents: DataFrame) -> int:
-    """Eight buckets for each shuffle partition of the session."""
-    return 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Four buckets for each shuffle partition of the session."""
+    return 4 * partition_count(documents)
 
 
 def bucketed(documents: DataFrame, buckets: int) -> DataFrame:
@@ -31,4 +35,4 @@ def bucketed(documents: DataFrame, buckets: int) -> DataFrame:
     dealt = documents.select(
         at.alias("bucket"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", F.struct(*rest).alias("rest")
     )
-    return dealt.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
+    return dealt.repartition(partition_count(documents), "bucket")

@@ -9,7 +9,8 @@ corpus would move more data than its texts, so the search has two steps:
 2. Only around anchors that several documents share are matches extended to whole
    windows, which are then compared across the corpus.
 
-Hashes travel packed, by shard, and once for each bucket of documents.
+Hashes travel packed, once for each bucket of documents and shard of hashes.  There
+is one shard for each shuffle partition, so rows are no more than shuffle blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.buckets import NO_ID, bucket_count, bucketed
+from ledgerline.llm.buckets import NO_ID, bucket_count, bucketed, partition_count
 from ledgerline.llm.words import hashes, window_hashes, words
 
 PERIOD = 7
@@ -121,11 +122,11 @@ def without_repeated_passages(documents: DataFrame, window: int = 13) -> DataFra
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    buckets, width = bucket_count(documents), window - PERIOD + 1
-    docs = bucketed(documents, buckets)
+    shards, width = partition_count(documents), window - PERIOD + 1
+    docs = bucketed(documents, bucket_count(documents))
 
     def shard_of(keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(32)) % np.uint64(buckets)
+        return (keys >> np.uint64(32)) % np.uint64(shards)
 
     def anchors(table: pa.Table) -> pa.Table:
         text = _Words(table)
