@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerline.functions.ranking import sorted_rank
 from ledgerline.table.storage import ensure_checkpoint_dir
@@ -21,7 +22,7 @@ LEVELS = 3
 WEIGHTS = (3.0, 1.0, 2.0)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     return pd.Series([len(x.encode("utf-8", "surrogatepass").split()) if x else 0 for x in texts], dtype="int64")
 
