@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from ledgerline.table.storage import ensure_checkpoint_dir
 
 _PARTITION_SHIFT = 33
-# Above this many (partition, group) pairs the offsets are joined, not broadcast.
-_MAX_BROADCAST_OFFSETS = 200_000
 
 
 def sorted_rank(
@@ -58,9 +56,6 @@ def sorted_rank(
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(offset_window), F.lit(0))
     ).drop("_n")
-    pairs = counts.count()
-    if pairs <= _MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     left = ordered.withColumn("_pid", F.shiftright(F.col("_rid"), _PARTITION_SHIFT)).alias("l")
     right = offsets.alias("r")
     # Groups may hold NULL, so they are matched NULL-safely.

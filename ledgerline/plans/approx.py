@@ -10,16 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import CUSTOMER_KEY, DELETE, FEED_DELETE, FEED_INSERT, UPDATE
+from ledgerline.functions.columns import CUSTOMER_COLUMNS, CUSTOMER_KEY, DELETE
 from ledgerline.plans.customer_series import change_pairs, series_table
-from ledgerline.sources.extracts import customer_extract_rows
+from ledgerline.operators.diff import key_violations
+from ledgerline.sources.extracts import customer_extract_rows, schedule_labels
 
 # Relative standard deviation of the distinct-count sketch.  At 1% the stated
 # bound (5% or 2 customers) is five standard deviations away.
 DISTINCT_RSD = 0.01
-# Keys sampled per load for the change share; enough for a 10% relative error
-# at change shares down to about 1%, with a wide margin.
-SAMPLE_KEYS = 400_000
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 HASH_BUCKETS = 1 << 20
@@ -46,40 +44,40 @@ def _in_sample(key: F.Column, fraction: float) -> F.Column:
     return bucket < F.lit(int(fraction * HASH_BUCKETS))
 
 
-def approx_change_share(spark: SparkSession, data_dir: str, sample_keys: int = SAMPLE_KEYS) -> DataFrame:
+def approx_change_share(spark: SparkSession, data_dir: str, sample_fraction: float = 1.0) -> DataFrame:
     """Share of customers changed by each load after the first, from a hash sample of keys.
 
-    Every key is in the sample with the same probability, chosen by a hash of
-    the key, so the same keys are compared on both sides.  The fraction is
-    set from the table size in the journal so that about ``sample_keys``
-    keys are compared; small tables are compared whole.
+    Neighbouring accepted extracts are compared directly, for the keys in the
+    sample only.  Every key is in it with probability ``sample_fraction``,
+    chosen by a hash of the key, so the same keys are compared on both sides.
     """
-    table = series_table(spark, data_dir)
-    journal = table.journal()
-    largest = max((c["total_records"] for c in journal.commits.values()), default=0)
-    fraction = 1.0 if largest <= sample_keys else sample_keys / largest
-    sampled = _in_sample(F.col(CUSTOMER_KEY), fraction)
-    log = table.log(journal=journal).where(sampled)
-    one_per_change = (F.col("_change_type") == FEED_INSERT) | (F.col("_cdc") == DELETE)
-    new_key = (F.col("_change_type") == FEED_INSERT) & (F.col("_cdc") != UPDATE)
-    gone_key = (F.col("_change_type") == FEED_DELETE) & (F.col("_cdc") == DELETE)
-    per_version = log.groupBy(F.col("_version").alias("version")).agg(
-        F.count_if(one_per_change).alias("changed"),
-        F.count_if(new_key).alias("inserted"),
-        F.count_if(gone_key).alias("deleted"),
-    )
-    # One row per version: the running key count is a window over a tiny table.
-    running = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
-    with_before = per_version.withColumn(
-        "before", F.coalesce(F.sum(F.col("inserted") - F.col("deleted")).over(running), F.lit(0))
+    rows = customer_extract_rows(spark, data_dir)
+    broken = key_violations(rows.select("extract_label", *CUSTOMER_COLUMNS), [CUSTOMER_KEY], group_by=["extract_label"])
+    refused = {r["extract_label"] for r in broken.select("extract_label").distinct().collect()}
+    accepted = [label for label in schedule_labels(spark, data_dir) if label not in refused]
+    order = spark.createDataFrame([(k, label) for k, label in enumerate(accepted)], "place int, extract_label string")
+    images = (
+        rows.where(_in_sample(F.col(CUSTOMER_KEY), sample_fraction))
+        .select("extract_label", CUSTOMER_KEY, F.xxhash64(*CUSTOMER_COLUMNS).alias("image"))
+        .distinct()
+        .join(order, "extract_label")
     )
-    labels = spark.createDataFrame(
-        [(v, c["label"]) for v, c in journal.commits.items() if v > 1], "version bigint, extract_label string"
+    by_key = Window.partitionBy(CUSTOMER_KEY).orderBy("place")
+    known = F.coalesce(F.lag("place").over(by_key) == F.col("place") - 1, F.lit(False))
+    stays = F.coalesce(F.lead("place").over(by_key) == F.col("place") + 1, F.lit(False))
+    compared = images.select(
+        "place", known.alias("known"), stays.alias("stays"), (F.lag("image").over(by_key) != F.col("image")).alias("differs")
     )
-    share = F.col("changed") / (F.col("before") + F.col("inserted"))
-    return labels.join(with_before, "version", "left").select(
-        "extract_label", F.coalesce(share, F.lit(0.0)).cast("double").alias("approx_share")
+    sums = compared.groupBy("place").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(~F.col("known")).alias("inserted"),
+        F.count_if(F.col("known") & F.col("differs")).alias("updated"),
+        F.count_if(~F.col("stays")).alias("gone_next"),
     )
+    before = sums.select((F.col("place") + 1).alias("place"), F.col("keys").alias("before"), F.col("gone_next").alias("deleted"))
+    joined = order.where("place > 0").join(sums, "place", "left").join(before, "place", "left").na.fill(0)
+    share = F.try_divide(F.col("inserted") + F.col("updated") + F.col("deleted"), F.col("before") + F.col("inserted"))
+    return joined.select("extract_label", F.coalesce(share, F.lit(0.0)).cast("double").alias("approx_share"))
 
 
 def approx_image_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

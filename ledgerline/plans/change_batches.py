@@ -7,7 +7,6 @@ customer in event-time order on top of the table the extract series left.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +29,7 @@ from ledgerline.operators.events import (
     skipped_events,
 )
 from ledgerline.plans.customer_series import series_table
-from ledgerline.sources.extracts import read_table
+from ledgerline.sources.extracts import read_table, table_state
 from ledgerline.table.storage import scratch_path
 
 KEYS = [CUSTOMER_KEY]
@@ -83,7 +82,8 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     written beside it with their reason.
     """
     series = series_table(spark, data_dir)
-    path = scratch_path(spark, "customer-with-batches", os.path.abspath(data_dir))
+    state = table_state(spark, data_dir, "customer_extracts", "load_schedule", "change_batches")
+    path = scratch_path(spark, "customer-with-batches", data_dir, state)
     # A fork shares the series' log files; the batch version is written to the fork only.
     table = series.fork(path)
     journal = table.journal()

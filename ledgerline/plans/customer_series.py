@@ -8,8 +8,6 @@ and then query its change log and journal.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.functions.ranking import sorted_rank
 from ledgerline.operators.diff import diff, key_violations
-from ledgerline.sources.extracts import customer_extract_rows, schedule_labels
+from ledgerline.sources.extracts import customer_extract_rows, schedule_labels, table_state
 from ledgerline.table.storage import scratch_path
 from ledgerline.table.versioned import JournalState, LoadResult, TableError, VersionedTable
 
@@ -59,11 +57,13 @@ def load_customer_series(
 def series_table(spark: SparkSession, data_dir: str, tag: bool = True) -> VersionedTable:
     """The versioned customer table for ``data_dir``, kept under the checkpoint dir.
 
-    The same data folder maps to the same table folder, so the first job of a
-    session builds it and later jobs only resume (a no-op when complete).
+    The same data maps to the same table folder, so the first job of a session
+    builds it and later jobs only read it.  When a delivery or the schedule
+    changes, a new table is built from the start.  To keep one table across
+    sessions, load it at a path of your own with ``load_customer_series``.
     """
     kind = "customer-series" if tag else "customer-series-untagged"
-    path = scratch_path(spark, kind, os.path.abspath(data_dir))
+    path = scratch_path(spark, kind, data_dir, table_state(spark, data_dir, "customer_extracts", "load_schedule"))
     table, _ = load_customer_series(spark, data_dir, path, tag=tag)
     return table
 

@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_state(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """A text that changes when the files of the named tables do; no row is read for it."""
+    states = []
+    for name in names:
+        files = read_table(spark, base_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        states.append(str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]))
+    return ",".join(states)
+
+
 def customer_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """All delivered extract lines, with their label, file and line number."""
     return read_table(spark, base_dir, "customer_extracts")

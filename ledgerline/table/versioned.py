@@ -31,7 +31,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -54,16 +54,6 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.table.storage import path_exists
 
-# Loads of up to this many versions count their changes with observed metrics
-# during the write; longer backfills count them by reading the new log back.
-MAX_OBSERVED_VERSIONS = 200
-
-# Up to this many tags, each row image picks its tagged versions from a literal list.
-MAX_INLINE_TAGS = 1_000
-
-# Tag lists up to this many rows are broadcast to the join with row images.
-MAX_BROADCAST_TAGS = 100_000
-
 FILES_SCHEMA = (
     "file_path string, file_format string, snapshot_id bigint, record_count bigint, file_size_in_bytes bigint, "
     "null_value_counts map<string,bigint>, lower_bounds map<string,string>, upper_bounds map<string,string>"
@@ -150,6 +140,16 @@ class JournalState:
             roots.setdefault(c["log_root"] or own_root, {}).setdefault(c["run_id"], []).append(v)
         return roots
 
+    def pending_labels(self, labels: Sequence[str]) -> list[str]:
+        """Labels still to load, in order.
+
+        A rejected label is tried again, as its delivery may have been
+        corrected, unless a later label is committed already.
+        """
+        committed = {c["label"] for c in self.commits.values()}
+        last = max((k for k, label in enumerate(labels) if label in committed), default=-1)
+        return [label for k, label in enumerate(labels) if label not in committed and (k > last or label not in self.rejects)]
+
     def loaded_labels(self) -> set[str]:
         return {c["label"] for c in self.commits.values() if c["label"] is not None} | set(self.rejects)
 
@@ -316,9 +316,9 @@ class VersionedTable:
         ``refuse`` maps labels to a reason for rejecting them outright (for
         example a file of the label failed to parse).
 
-        Labels the journal already records (committed or rejected) are
-        skipped, so re-running a stopped series resumes it and re-running a
-        finished one adds nothing.
+        Committed labels are skipped, so re-running a stopped series resumes it
+        and re-running a finished one adds nothing.  Rejected labels are checked
+        again as long as no later label is committed.
 
         The whole series is computed by one job: the committed row images
         (from the latest saved checkpoint on) and every new extract are
@@ -334,8 +334,7 @@ class VersionedTable:
         tag_of = tag_of or label_to_tag_py
         labels = list(labels)
         journal = self.journal()
-        done = journal.loaded_labels()
-        pending = [label for label in labels if label not in done]
+        pending = journal.pending_labels(labels)
         if pending:
             before = journal.last_version
             added = self._load_pending(rows, label_col, pending, journal, tag, tag_of, refuse or {}, scope, validate)
@@ -418,8 +417,11 @@ class VersionedTable:
             base_v = journal.last_version
             versions = {label: base_v + i + 1 for i, label in enumerate(accepted)}
             if tag:
+                named: dict[str, str] = {}
                 for label in accepted:
                     name = tag_of(label)
+                    if named.setdefault(name, label) != label:
+                        raise TableError(f"labels {named[name]!r} and {label!r} both give tag {name!r}")
                     if name in journal.tags and journal.tags[name] != versions[label]:
                         raise TableError(f"tag {name!r} already names version {journal.tags[name]}")
             run_id = uuid.uuid4().hex
@@ -435,6 +437,8 @@ class VersionedTable:
         total = journal.total_rows
         for label in pending:
             if label in reasons:
+                if journal.rejects.get(label) == reasons[label]:
+                    continue
                 events.append(
                     {"seq": seq, "event": "reject", "label": label, "reason": reasons[label], "event_time": when}
                 )
@@ -470,7 +474,8 @@ class VersionedTable:
                 )
                 seq += 1
         # The journal file is the commit point of the whole run.
-        self._append_journal(events)
+        if events:
+            self._append_journal(events)
         return events
 
     def _write_versions(
@@ -559,23 +564,6 @@ class VersionedTable:
         log_rows = seq.select(F.inline(F.filter(images, lambda x: x.isNotNull()))).withColumn(
             "_run", F.lit(run_id)
         )
-        new_versions = sorted(set(versions.values()))
-        if len(new_versions) <= MAX_OBSERVED_VERSIONS:
-            # Count each version's changes while the log is written: no second pass.
-            observation = Observation(f"load-{run_id}")
-            counted = log_rows.observe(
-                observation,
-                *[
-                    F.count_if((F.col("_version") == v) & (F.col("_change_type") == t) & (F.col("_cdc") == c)).alias(
-                        f"{name}{v}"
-                    )
-                    for v in new_versions
-                    for name, t, c in (("i", FEED_INSERT, INSERT), ("u", FEED_INSERT, UPDATE), ("d", FEED_DELETE, DELETE))
-                ],
-            )
-            counted.write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
-            metrics = observation.get
-            return {v: (metrics[f"i{v}"], metrics[f"u{v}"], metrics[f"d{v}"]) for v in new_versions}
         log_rows.write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
         written = (
             self.spark.read.schema(self.log_schema)
@@ -857,33 +845,22 @@ class VersionedTable:
     def states_at_tags(self, journal: JournalState | None = None) -> DataFrame:
         """The state at every tag in one pass, with ``tag`` and ``snapshot_id``.
 
-        Each row image lives over ``[from_version, to_version)``.  With a
-        modest number of tags every image picks the tagged versions inside its
-        lifetime from a literal list, so untagged versions (for example many
-        stream micro-batches) cost nothing.  With very many tags the lifetime
-        is expanded into its versions and equi-joined to the tag list, which
-        is broadcast when the journal shows it is small.
+        Each row image lives over ``[from_version, to_version)`` and picks the
+        tagged versions inside its lifetime from the journal's list of tags, so
+        untagged versions (for example many stream micro-batches) cost nothing.
         """
         journal = journal or self.journal()
         last = journal.last_version
         lives = self.image_lifetimes(journal)
         until = F.coalesce(F.col("to_version"), F.lit(last + 1).cast("bigint"))
         tag_pairs = sorted(journal.tags.items(), key=lambda kv: (kv[1], kv[0]))
-        if len(tag_pairs) <= MAX_INLINE_TAGS:
-            tagged = F.array(
-                *[F.struct(F.lit(t).alias("tag"), F.lit(v).cast("bigint").alias("snapshot_id")) for t, v in tag_pairs]
-            ) if tag_pairs else F.array().cast("array<struct<tag:string,snapshot_id:bigint>>")
-            inside = F.filter(
-                tagged, lambda x: (x["snapshot_id"] >= F.col("from_version")) & (x["snapshot_id"] < until)
-            )
-            return lives.select(*self.columns, F.inline(inside)).select("tag", "snapshot_id", *self.columns)
-        tags = self.spark.createDataFrame(tag_pairs, "tag string, snapshot_id bigint")
-        expanded = lives.select(
-            *self.columns, F.explode(F.sequence(F.col("from_version"), until - 1)).alias("snapshot_id")
+        none = F.array().cast("array<struct<tag:string,snapshot_id:bigint>>")
+        tagged = [F.struct(F.lit(t).alias("tag"), F.lit(v).cast("bigint").alias("snapshot_id")) for t, v in tag_pairs]
+        inside = F.filter(
+            F.array(*tagged) if tagged else none,
+            lambda x: (x["snapshot_id"] >= F.col("from_version")) & (x["snapshot_id"] < until),
         )
-        if len(tag_pairs) <= MAX_BROADCAST_TAGS:
-            tags = F.broadcast(tags)
-        return expanded.join(tags, "snapshot_id").select("tag", "snapshot_id", *self.columns)
+        return lives.select(*self.columns, F.inline(inside)).select("tag", "snapshot_id", *self.columns)
 
     # -------------------------------------------------------------- metadata
     def history(self) -> DataFrame:

@@ -244,10 +244,10 @@ def test_periodic_checkpoints_and_views(spark, table_dir):
     assert spark.sql("SELECT count(*) FROM customers_at_march").first()[0] == view.count() == 10
 
 
-def test_states_at_tags_both_ways_agree(loaded, monkeypatch):
+def test_states_at_tags_equal_single_reads(loaded):
     table, _, _ = loaded
-    import ledgerline.table.versioned as versioned
-
-    inline = rows_of(table.states_at_tags())
-    monkeypatch.setattr(versioned, "MAX_INLINE_TAGS", 0)
-    assert rows_of(table.states_at_tags()) == inline
+    at_tags = table.states_at_tags()
+    for tag, version in table.journal().tags.items():
+        got = at_tags.where(F.col("tag") == tag)
+        assert {r["snapshot_id"] for r in got.select("snapshot_id").distinct().collect()} <= {version}
+        assert rows_of(got.drop("tag", "snapshot_id")) == rows_of(table.read(tag))
