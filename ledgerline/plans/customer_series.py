@@ -351,6 +351,26 @@ def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.changes().select(*CUSTOMER_OUTPUT_COLUMNS, "_change_type", "_change_ordinal", "_commit_snapshot_id")
 
 
+def change_feed_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every updated value of the history: which customer, version and column, the old and the new value.
+
+    For audits that ask who changed what.  Values are compared as text, exactly;
+    a change to or from null has a null on that side.  Inserted and deleted
+    customers have no row, and a change and its reversal have one each.
+    """
+    table = series_table(spark, data_dir)
+    journal = table.journal()
+    updates = change_pairs(table, journal, after=1).where(F.col("cdc") == UPDATE)
+    values = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in PAYLOAD]
+    )
+    changed = F.filter(values, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    tags = spark.createDataFrame([(v, t) for t, v in journal.tags.items()], "_version bigint, tag string")
+    return updates.select(CUSTOMER_KEY, "_version", F.inline(changed)).join(tags, "_version", "left").select(
+        CUSTOMER_KEY, F.col("_version").alias("_commit_snapshot_id"), "tag", "column_name", "old_value", "new_value"
+    )
+
+
 def changelog_between(
     spark: SparkSession,
     data_dir: str,
@@ -602,3 +622,27 @@ def extract_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_violations(rows, KEYS, group_by=["extract_label"]).select(
         "extract_label", "violation", CUSTOMER_KEY, "row_count", "distinct_rows"
     )
+
+
+def load_with_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the scheduled extracts, and list each line that made one unloadable.
+
+    With file and line number the sender can find and fix it.  A line without a
+    customer number is a ``null_key``; all lines of a number whose lines differ
+    within one label are ``conflicting_key``.  The list is written as a table of
+    its own under the session's checkpoint folder.
+    """
+    series_table(spark, data_dir)
+    rows = customer_extract_rows(spark, data_dir)
+    lines = rows.where(F.col("extract_label").isin(schedule_labels(spark, data_dir)))
+    conflicts = key_violations(lines.select("extract_label", *CUSTOMER_COLUMNS), KEYS, group_by=["extract_label"]).where(
+        F.col("violation") == "conflicting_key"
+    )
+    missing = lines.where(F.col(CUSTOMER_KEY).isNull()).withColumn("problem", F.lit("null_key"))
+    differing = lines.join(conflicts, ["extract_label", CUSTOMER_KEY], "left_semi").withColumn("problem", F.lit("conflicting_key"))
+    others = [c for c in CUSTOMER_COLUMNS if c != CUSTOMER_KEY]
+    path = scratch_path(spark, "customer-quarantine", fresh=True)
+    missing.unionByName(differing).select(
+        "extract_label", "source_file", "line_no", "problem", CUSTOMER_KEY, *others
+    ).write.parquet(path)
+    return spark.read.parquet(path)

@@ -99,3 +99,15 @@ def test_portfolio_target_takes_a_second_load(spark, table_dir):
     counts = [portfolio.validate_and_load_portfolio(spark, table_dir, target=f"{table_dir}/loaded-portfolio").count() for _ in range(2)]
     assert counts == [2, 4]
     assert portfolio.anonymize(spark, table_dir).count() == 2
+
+
+def test_feed_by_column_and_quarantine(spark, table_dir):
+    rows = [("m1", "1", "u"), ("m1", "2", "u"), ("m2", "1", None), ("m2", "3", "u"), ("m3", None, "w"), ("m3", "1", "a"), ("m3", "1", "b"), ("m3", "2", "u"), ("m4", "1", "U")]
+    lines = extracts(spark, rows).withColumns({"source_file": F.lit("f"), "line_no": F.lit(1)})
+    lines.write.parquet(f"{table_dir}/customer_extracts.parquet")
+    plan = [(f"m{k}", k, True) for k in range(1, 5)]
+    spark.createDataFrame(plan, "extract_label string, load_order int, enabled boolean").write.parquet(f"{table_dir}/load_schedule.parquet")
+    feed = {tuple(r) for r in cs.change_feed_by_column(spark, table_dir).collect()}
+    assert feed == {("1", 2, "m2", "city", "u", None), ("1", 3, "m4", "city", None, "U")}
+    found = cs.load_with_quarantine_report(spark, table_dir).select("extract_label", "problem", "customer_number", "city")
+    assert {tuple(r) for r in found.collect()} == {("m3", "null_key", None, "w"), ("m3", "conflicting_key", "1", "a"), ("m3", "conflicting_key", "1", "b")}
