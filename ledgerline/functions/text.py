@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +10,12 @@ from pyspark.sql.types import StringType
 
 @F.pandas_udf(StringType())
 def _nfc_batch(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    return values.str.normalize("NFC") if values.notna().any() else values
 
 
 def nfc(col: Column) -> Column:
     """Unicode NFC form of a string column (Arrow-batched; NULL stays NULL).
 
-    Only used on values that already differ, so it runs on the changed rows,
-    not the whole table.
+    Text of ASCII characters is in that form already.
     """
     return _nfc_batch(col)
