@@ -8,6 +8,7 @@ change set between them is the input of the merge operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_OUTPUT_COLUMNS
 from ledgerline.operators import merge as M
@@ -96,3 +97,22 @@ def merge_sync(spark: SparkSession, data_dir: str, old_label: str = OLD_LABEL, n
     """One merge of extract A with the full extract B; equals extract B."""
     old, new = _pair(spark, data_dir, old_label, new_label)
     return M.merge_sync(old, new, KEYS).select(*CUSTOMER_OUTPUT_COLUMNS)
+
+
+def merge_sync_change_set_source(
+    spark: SparkSession, data_dir: str, old_label: str = OLD_LABEL, new_label: str = NEW_LABEL
+) -> DataFrame:
+    """Rows that the one-statement merge gets wrong when its source is the change set.
+
+    ``merge_sync`` deletes what its source does not hold, so the source has to be
+    the full extract.  Fed with a change set, it deletes every unchanged customer
+    and keeps those whom the change set marks as deleted.  Rows are those of the
+    table before the merge.
+    """
+    old, new = _pair(spark, data_dir, old_label, new_label)
+    # What the merge leaves: changed and inserted customers, and matched ones marked as deleted.
+    left = diff(old, new, KEYS, null_safe=False).select(CUSTOMER_KEY, F.lit(True).alias("_left"))
+    wanted = new.select(CUSTOMER_KEY, F.lit(True).alias("_wanted"))
+    wrong = left.join(wanted, CUSTOMER_KEY, "full_outer").where("_left IS NULL OR _wanted IS NULL")
+    fault = F.when(F.col("_left").isNull(), "wrongly_deleted").otherwise("wrongly_kept")
+    return old.join(wrong, CUSTOMER_KEY).select(*CUSTOMER_OUTPUT_COLUMNS, fault.alias("fault"))

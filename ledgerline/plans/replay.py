@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.diff import repeated_keys
 from ledgerline.sources.extracts import read_table
@@ -40,6 +41,21 @@ def replay_extracts(
     )
 
 
+def with_row_as_of(facts: DataFrame, key: str, version: Column, table: VersionedTable, present: str = "present") -> DataFrame:
+    """Add to each fact the row that ``table`` had for it at a version.
+
+    ``facts[key]`` is compared with the table's one key column.  Adds ``version``,
+    ``present`` and the table's other columns, which are null where the table had
+    no such row then, or where key or version is null.  Later versions do not
+    change what facts of earlier ones get.
+    """
+    lives = table.image_lifetimes().select(*table.columns, "from_version", "to_version").withColumnRenamed(table.keys[0], "_key")
+    dated = facts.withColumn("version", version.cast("bigint"))
+    in_force = (F.col("version") >= F.col("from_version")) & (F.col("to_version").isNull() | (F.col("version") < F.col("to_version")))
+    joined = dated.join(lives, (F.col(key) == F.col("_key")) & in_force, "left")
+    return joined.select(*dated.columns, F.col("_key").isNotNull().alias(present), *table.payload)
+
+
 def lineitem_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composite keys (order, line number) of ``lineitem`` that repeat.
 

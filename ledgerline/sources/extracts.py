@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,3 +86,48 @@ def csv_extract_scan(
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
     return df.withColumn("source_file", F.col("_metadata.file_name"))
+
+
+# ``LABEL.csv`` or ``LABEL.csv/part``: the extract's path, then its label.
+_EXTRACT_PATH = r"^(.*?/([^/]+)\.csv)(?:/[^/]*)?$"
+
+
+def folder_extracts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each extract in ``folder`` by its label, in text order; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    found = files.select(F.regexp_extract("path", _EXTRACT_PATH, 2).alias("label"), F.regexp_extract("path", _EXTRACT_PATH, 1).alias("path"))
+    return {r["label"]: r["path"] for r in found.where("label != ''").distinct().orderBy("label").collect()}
+
+
+def header_of(spark: SparkSession, path: str, sep: str = "|") -> list[str]:
+    """The column names in the first line of an extract; only that line is read."""
+    return spark.read.option("header", True).option("sep", sep).csv(path).columns
+
+
+def _with_line_breaks(value: Column) -> Column:
+    """Undo the escapes ``\\n``, ``\\r`` and ``\\\\``; pairs of backslashes are taken from the left."""
+    pieces = F.transform(F.split(value, r"\\\\", -1), lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(pieces, "\\")
+
+
+def folder_rows(spark: SparkSession, paths: Sequence[str], schema: StructType, escaped_breaks: bool = False, sep: str = "|") -> DataFrame:
+    """The rows of extracts found by ``folder_extracts``, with their ``extract_label``.
+
+    An empty field is null and a quoted empty one is empty text; quotes inside
+    quotes are doubled.  Records are single lines, so that large files can be
+    split.  Senders whose values hold line breaks write them as ``\\n`` and
+    ``\\r``, and a backslash as two; ``escaped_breaks`` reads them back.  A part
+    file whose header differs from ``schema`` fails the job.
+    """
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("extract_label", F.lit(None).cast("string"))
+    # Spark reads quoted empty fields as null too, unless they are told apart by a text that no field can hold.
+    empty = "\n"
+    options = {"header": True, "sep": sep, "escape": '"', "emptyValue": empty, "enforceSchema": False, "mode": "FAILFAST"}
+    rows = spark.read.schema(schema).options(**options).csv(list(paths))
+    # The file's address is URL-encoded, but for the plus sign.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    values = {c: F.when(F.col(c) != empty, F.col(c)).when(F.col(c).isNotNull(), "") for c in schema.names}
+    if escaped_breaks:
+        values = {c: _with_line_breaks(value) for c, value in values.items()}
+    return rows.select(*[value.alias(c) for c, value in values.items()], F.regexp_extract(path, _EXTRACT_PATH, 2).alias("extract_label"))

@@ -9,8 +9,10 @@ The table needs no table-format jar and no metastore.  A folder holds:
     Files are only ever appended; ``_run`` names the load run that wrote them.
 
 ``journal/``
-    One small Parquet file per commit: commits (version, run, counts, time),
-    tag creations, rejected loads and saved checkpoints.  A run becomes
+    One small Parquet file per commit: the table's creation (schema and key),
+    commits (version, run, counts, time), tag creations, rejected loads and
+    saved checkpoints.  A reset is one more creation: what the journal holds
+    before it no longer counts.  A run becomes
     visible only when its journal file lands, so files of a run that crashed
     before committing are never read, and a retry simply writes a new run.
 
@@ -26,6 +28,7 @@ tags and counts ever reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import uuid
 from collections.abc import Callable, Sequence
@@ -80,6 +83,7 @@ JOURNAL_SCHEMA = StructType(
         StructField("event_time", TimestampType(), True),
         StructField("reason", StringType(), True),
         StructField("log_root", StringType(), True),
+        StructField("definition", StringType(), True),
     ]
 )
 
@@ -108,6 +112,7 @@ class JournalState:
     rejects: dict[str, str] = field(default_factory=dict)
     checkpoints: dict[int, str] = field(default_factory=dict)
     events: list[dict] = field(default_factory=list)
+    definition: str | None = None
 
     @property
     def last_version(self) -> int:
@@ -196,6 +201,7 @@ class VersionedTable:
         if missing:
             raise TableError(f"key columns not in schema: {missing}")
         self.payload = [c for c in self.columns if c not in self.keys]
+        self.definition = json.dumps({"columns": [[f.name, f.dataType.simpleString()] for f in schema.fields], "keys": self.keys})
         self.log_path = f"{self.path}/log"
         self.journal_path = f"{self.path}/journal"
         self.checkpoint_root = f"{self.path}/checkpoints"
@@ -214,15 +220,40 @@ class VersionedTable:
         return path_exists(self.spark, self.journal_path)
 
     def create(self) -> "VersionedTable":
-        """An absent folder is an empty table; its first commit creates the files.
+        """Store the schema and key of a new table; check them against those of an existing one.
 
-        Nothing is written here, so creating a table costs no Spark job.
+        A first load into an absent folder creates the table too.
         """
+        with _write_lock(self.path):
+            if not self.journal().events:
+                self._append_journal([self._creation(1, None)])
+        return self
+
+    def reset(self) -> "VersionedTable":
+        """Start a new, empty history, with this handle's schema and key; versions count from 1 again.
+
+        No file is deleted: the journal marks where the new history starts.
+        """
+        with _write_lock(self.path):
+            before = self._stored_journal()
+            self._append_journal([self._creation(before.next_seq, before.last_time)])
         return self
 
+    def _creation(self, seq: int, after: dt.datetime | None) -> dict:
+        return {"seq": seq, "event": "create", "definition": self.definition, "event_time": _now(after)}
+
     # ---------------------------------------------------------------- journal
     def journal(self) -> JournalState:
-        """Read the journal: a handful of rows per version, brought to the driver."""
+        """Read the journal: a handful of rows per version, brought to the driver.
+
+        A table that was created with other columns, types or keys is refused.
+        """
+        state = self._stored_journal()
+        if state.definition not in (None, self.definition):
+            raise TableError(f"the table at {self.path} has another schema or key: {state.definition}")
+        return state
+
+    def _stored_journal(self) -> JournalState:
         if not self.exists():
             return JournalState()
         rows = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal_path).collect()
@@ -233,6 +264,8 @@ class VersionedTable:
         state = JournalState()
         for e in sorted(events, key=lambda e: e["seq"]):
             e = {f.name: e.get(f.name) for f in JOURNAL_SCHEMA.fields}
+            if e["event"] == "create":
+                state = JournalState(definition=e["definition"])
             state.events.append(e)
             if e["event"] == "commit":
                 state.commits[e["snapshot_id"]] = e
@@ -256,7 +289,9 @@ class VersionedTable:
     def journal_frame(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], JOURNAL_SCHEMA)
-        return self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal_path)
+        events = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal_path)
+        start = events.where(F.col("event") == "create").agg(F.coalesce(F.max("seq"), F.lit(0)))
+        return events.where(F.col("seq") >= start.scalar())
 
     # ------------------------------------------------------------------ loads
     def load(
@@ -330,7 +365,6 @@ class VersionedTable:
             return self._load_series(rows, labels, label_col, tag, tag_of, refuse, scope, validate, checkpoint_every)
 
     def _load_series(self, rows, labels, label_col, tag, tag_of, refuse, scope, validate, checkpoint_every):
-        self.create()
         tag_of = tag_of or label_to_tag_py
         labels = list(labels)
         journal = self.journal()
@@ -431,8 +465,8 @@ class VersionedTable:
         finally:
             candidates.unpersist()
 
-        events: list[dict] = []
-        seq = journal.next_seq
+        events = [] if journal.events else [self._creation(1, None)]
+        seq = journal.next_seq + len(events)
         when = _now(journal.last_time)
         total = journal.total_rows
         for label in pending:
@@ -712,7 +746,7 @@ class VersionedTable:
         for e in journal.events:
             if e["event"] == "commit" and e["snapshot_id"] <= version:
                 events.append({**e, "log_root": e["log_root"] or self.log_path})
-            elif e["event"] == "tag" and e["snapshot_id"] <= version:
+            elif e["event"] == "create" or (e["event"] == "tag" and e["snapshot_id"] <= version):
                 events.append(dict(e))
         fork._append_journal(events)
         return fork
