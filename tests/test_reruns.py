@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import CUSTOMER_COLUMNS, customer_schema
 from ledgerline.plans import approx, portfolio
 from ledgerline.plans import customer_series as cs
-from ledgerline.streaming.file_streams import ready_labels
+from ledgerline.streaming.file_streams import label_readiness, latest_snapshot, ready_labels
 from ledgerline.table.versioned import TableError, VersionedTable
 
 
@@ -74,6 +74,13 @@ def test_label_without_announced_files_waits():
     assert ready_labels(["a", "b"], {"a": {"f"}}, {"f"}, set()) == ["a"]
 
 
+def test_repeated_micro_batch_counts_files_once(spark):
+    state = [("a", "f", 5, 1, 1), ("a", "f", 5, 2, 2), ("a", "g", 6, 1, 2)]
+    written = spark.createDataFrame([*state, *state[1:]], "extract_label string, file_name string, first_received_at int, deliveries int, _batch int")
+    ready = label_readiness(latest_snapshot(written)).first()
+    assert (ready["files"], ready["redelivered_files"]) == (2, 1)
+
+
 def test_line_breaks_do_not_pass_the_contract(spark):
     lines = spark.createDataFrame([("f", 2, "12\t3\tAB\t2012-01-01\r\r"), ("f", 3, "12\n\t3\tA\n\t2012-01-01\n")], "file_name string, line_no int, line string")
     ingested = portfolio.ingest_lines(lines)
