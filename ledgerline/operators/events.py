@@ -134,7 +134,8 @@ def final_state(sequenced: DataFrame, keys: Sequence[str], columns: Sequence[str
     """Per key named by an event: the newest applied image and whether the key ends present.
 
     A partial aggregation by key with ``max_by``; ``events`` counts the
-    applied events of each key.
+    applied events of each key, ``_base`` holds its other columns before them,
+    null where the key was absent.
     """
     keys = list(keys)
     rows = sequenced.where(F.col("_skip").isNull() | F.col("_is_base"))
@@ -145,12 +146,14 @@ def final_state(sequenced: DataFrame, keys: Sequence[str], columns: Sequence[str
     per_key = rows.groupBy(*keys).agg(
         F.max_by(F.col("_mark"), mark_order).alias("_present"),
         F.max_by(F.struct(*[c for c in columns if c not in keys]), image_order).alias("_img"),
+        F.first(F.when(F.col("_is_base"), F.struct(*[c for c in columns if c not in keys])), ignorenulls=True).alias("_base"),
         F.count_if(F.col("_applied")).cast("bigint").alias("events"),
     )
     return per_key.select(
         *keys,
         *[F.col(f"_img.{c}").alias(c) for c in columns if c not in keys],
         "events",
+        "_base",
         F.coalesce(F.col("_present"), F.lit(False)).alias("_present"),
     )
 

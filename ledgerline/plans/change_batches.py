@@ -19,9 +19,10 @@ from ledgerline.functions.columns import (
     DELETE,
     INSERT,
     UPDATE,
+    any_of,
     normalized_cdc,
+    values_differ,
 )
-from ledgerline.operators.diff import diff
 from ledgerline.operators.events import (
     dedupe_events,
     final_state,
@@ -60,18 +61,12 @@ def _unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_events(spark, data_dir).select(*EVENT_COLUMNS).distinct()
 
 
-def _sequenced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(base rows of the keys events name, sequenced events)."""
+def _sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events in order, with the base rows of the keys they name."""
     events = _unique_events(spark, data_dir)
     named = events.where(F.col(CUSTOMER_KEY).isNotNull()).select(*KEYS)
     base = series_table(spark, data_dir).read_keys(named)
-    return base, sequence_events(base, events, KEYS, CUSTOMER_COLUMNS, EVENT_ORDER)
-
-
-def batch_applied_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(base rows of the keys events name, per-key final state with applied-event counts)."""
-    base, sequenced = _sequenced(spark, data_dir)
-    return base, final_state(sequenced, KEYS, CUSTOMER_COLUMNS)
+    return sequence_events(base, events, KEYS, CUSTOMER_COLUMNS, EVENT_ORDER)
 
 
 def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,24 +124,21 @@ def change_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``missing_key`` depend on the key's presence at the event's place in
     its per-key order.
     """
-    _, sequenced = _sequenced(spark, data_dir)
-    return _quarantine_rows(sequenced)
+    return _quarantine_rows(_sequenced(spark, data_dir))
 
 
 def change_batch_net_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net change set the batches cause against the base table, with applied-event counts.
 
-    Only keys named by an event can differ, so both sides of the diff are
-    limited to those keys.
+    One aggregate over the ordered events has a key's row before and after them.
     """
-    base, state = batch_applied_state(spark, data_dir)
-    final = state.where("_present").select(*CUSTOMER_COLUMNS)
-    counts = state.select(*KEYS, "events")
-    before = base.join(state.select(*KEYS), KEYS, "left_semi").select(*CUSTOMER_COLUMNS)
-    changes = diff(before, final, KEYS)
-    return changes.join(counts, KEYS, "left").select(
-        *CUSTOMER_OUTPUT_COLUMNS, "cdc", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
-    )
+    state = final_state(_sequenced(spark, data_dir), KEYS, CUSTOMER_COLUMNS)
+    payload = [c for c in CUSTOMER_COLUMNS if c not in KEYS]
+    before, after = F.col("_base").isNotNull(), F.col("_present")
+    differs = any_of([values_differ(F.col(f"_base.{c}"), F.col(c)) for c in payload])
+    cdc = F.when(after & ~before, INSERT).when(before & ~after, DELETE).when(before & after & differs, UPDATE)
+    values = {c: F.when(after, F.col(c)).alias(c) for c in payload} | {c: F.col(c) for c in KEYS}
+    return state.withColumn("cdc", cdc).where("cdc IS NOT NULL").select(*[values[c] for c in CUSTOMER_OUTPUT_COLUMNS], "cdc", "events")
 
 
 def late_change_events(spark: SparkSession, data_dir: str) -> DataFrame:

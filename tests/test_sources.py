@@ -48,7 +48,7 @@ def test_anonymised_numbers_stay_in_range(spark):
         "file_name string, line_no int, line string",
     )
     kept = P.ingest_lines(lines)
-    status = P.line_status(kept)
+    status = P.judged_lines(kept)
     assert P.file_outcomes(status).first()["outcome"] == "failed"  # the empty number is fatal
     good = lines.where(F.col("line_no") < 42)
     typed = P.cast(P.project(P.ingest_lines(good)))
