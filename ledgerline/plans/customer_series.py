@@ -345,10 +345,14 @@ def read_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.states_at_tags().select("tag", "snapshot_id", *CUSTOMER_OUTPUT_COLUMNS)
 
 
+def change_feed(table: VersionedTable) -> DataFrame:
+    """Every row image that a version inserts or removes; an update removes the old row and inserts the new."""
+    return table.changes().select(*CUSTOMER_OUTPUT_COLUMNS, "_change_type", "_change_ordinal", "_commit_snapshot_id")
+
+
 def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full change feed: an update is a DELETE of the old row plus an INSERT of the new."""
-    table = series_table(spark, data_dir)
-    return table.changes().select(*CUSTOMER_OUTPUT_COLUMNS, "_change_type", "_change_ordinal", "_commit_snapshot_id")
+    return change_feed(series_table(spark, data_dir))
 
 
 def change_feed_by_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -479,10 +479,8 @@ class VersionedTable:
                 seq += 1
                 continue
             v = versions[label]
-            ins, upd, dele = counts.get(v, (0, 0, 0))
-            total = total + ins - dele
-            added, removed = ins + upd, dele + upd
-            operation = "append" if removed == 0 else ("delete" if added == 0 else "overwrite")
+            counted = self._counted(counts.get(v, (0, 0, 0)), total)
+            total = counted["total_records"]
             events.append(
                 {
                     "seq": seq,
@@ -491,13 +489,7 @@ class VersionedTable:
                     "parent_id": v - 1 if v > 1 else None,
                     "label": label,
                     "run_id": run_id,
-                    "operation": operation,
-                    "inserted": ins,
-                    "updated": upd,
-                    "deleted": dele,
-                    "added_records": added,
-                    "deleted_records": removed,
-                    "total_records": total,
+                    **counted,
                     "event_time": when,
                 }
             )
@@ -512,6 +504,21 @@ class VersionedTable:
             self._append_journal(events)
         return events
 
+    @staticmethod
+    def _counted(changes: tuple[int, int, int], total_before: int) -> dict:
+        """The journal's figures for a version that inserts, updates and deletes so many keys."""
+        inserted, updated, deleted = changes
+        added, removed = inserted + updated, deleted + updated
+        return {
+            "operation": "append" if removed == 0 else ("delete" if added == 0 else "overwrite"),
+            "inserted": inserted,
+            "updated": updated,
+            "deleted": deleted,
+            "added_records": added,
+            "deleted_records": removed,
+            "total_records": total_before + inserted - deleted,
+        }
+
     def _write_versions(
         self,
         candidates: DataFrame,
@@ -598,6 +605,10 @@ class VersionedTable:
         log_rows = seq.select(F.inline(F.filter(images, lambda x: x.isNotNull()))).withColumn(
             "_run", F.lit(run_id)
         )
+        return self._write_log(log_rows, run_id)
+
+    def _write_log(self, log_rows: DataFrame, run_id: str) -> dict[int, tuple[int, int, int]]:
+        """Append a run's change rows; keys inserted, updated and deleted by version."""
         log_rows.write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
         written = (
             self.spark.read.schema(self.log_schema)
@@ -751,6 +762,31 @@ class VersionedTable:
         fork._append_journal(events)
         return fork
 
+    def copy_without(self, path: str, keys: DataFrame) -> "VersionedTable":
+        """A new table at ``path`` with this one's versions and tags, but no image of ``keys`` in any file.
+
+        Counts in the journal are those of the rows that are left.  Saved states
+        are not copied.  This table stays as it is: to erase the keys for good,
+        its owner removes its folder once readers use the copy.
+        """
+        with _write_lock(path.rstrip("/")):
+            copy = VersionedTable(self.spark, path, self.schema, self.keys)
+            if copy.exists():
+                raise TableError(f"there is a table at {path} already")
+            journal, run_id = self.journal(), uuid.uuid4().hex
+            left = self.log(journal=journal).join(keys.select(*self.keys).distinct(), self.keys, "left_anti")
+            counts = copy._write_log(left.select(*self.columns, "_change_type", "_cdc", "_version", F.lit(run_id).alias("_run")), run_id)
+            events, total = [], 0
+            for e in journal.events:
+                if e["event"] == "commit":
+                    counted = self._counted(counts.get(e["snapshot_id"], (0, 0, 0)), total)
+                    total = counted["total_records"]
+                    e = {**e, **counted, "run_id": run_id, "log_root": None}
+                if e["event"] != "checkpoint":
+                    events.append(e)
+            copy._append_journal(events)
+            return copy
+
     def _images(self, version: int, journal: JournalState, keys: DataFrame | None = None) -> DataFrame:
         """Committed row images up to ``version``: the latest saved state at or
         before it (as INSERT images) plus the later log, optionally cut down to
