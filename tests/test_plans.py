@@ -2,6 +2,7 @@
 
 from ledgerline.plans import customer_series as cs
 from ledgerline.plans import extract_changes as ec
+from ledgerline.plans import portfolio
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -34,3 +35,9 @@ def test_core_operators_stay_in_the_jvm(spark, sf001, capsys):
 def test_extract_scan_pushes_the_label_filter(spark, sf001, capsys):
     plan = plan_of(ec.snapshot_diff(spark, sf001), capsys)
     assert "PushedFilters: [IsNotNull(extract_label), EqualTo(extract_label,2024_05_01)]" in plan
+
+
+def test_the_contract_gate_reads_its_lines_few_times(spark, sf001, capsys):
+    # Once for all checks of single lines, once for repeated keys, once for files without data lines.
+    portfolio.severity_gate(spark, sf001).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 3
