@@ -142,6 +142,17 @@ def test_repeated_chunks_stay_once(spark, nothing):
     assert line_dedup.without_repeated_chunks(nothing).count() == 0
 
 
+def test_short_repeated_passages_go(spark):
+    rng = random.Random(11)
+    passages = [[f"passage {k} line {j}" for j in range(rng.randint(2, 8))] for k in range(30)]
+    rows = [(k, "\n".join([f"before {k}", *x, f"after {k}"])) for k, x in enumerate(passages)]
+    rows += [(100 + k, "\n".join([f"above {k}", *x, f"below {k}", x[0], f"end {k}"])) for k, x in enumerate(passages)]
+    rows += [(200, "same\nsame\nsame\nsame\nother"), (201, "new\nsame\nsame\nsame")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = dict(rows[:30]) | {100 + k: f"above {k}\nbelow {k}\n{x[0]}\nend {k}" for k, x in enumerate(passages)}
+    assert got == want | {200: "same\nsame\nother", 201: "new"}
+
+
 def test_chunks_join_to_the_text(rows):
     for _, text, *_ in rows:
         if text is not None:
