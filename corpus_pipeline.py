@@ -42,8 +42,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with the number of its words that the mix takes."""
-    return mixing.mixed(docs, columns=tuple(docs.columns))
+    """The documents that the mix takes, and those without words.
+
+    ``taken`` counts words: a document goes into the mix ``taken / size`` times.
+    """
+    return mixing.mixed(docs, columns=tuple(docs.columns)).where("taken > 0 or size = 0")
 
 
 STAGES = [

@@ -75,7 +75,7 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
         F.struct(*columns).alias("row"), F.col("source").cast("string").alias("source"), word_count("text").alias("size"), position.alias("position")
     ).checkpoint()
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    times = F.floor(F.col("target") / F.col("source_size"))
+    times = F.floor(F.try_divide(F.col("target"), F.col("source_size")))
     budget = F.col("target") - times * F.col("source_size")
     state = targets.select("source", "source_size", "target", F.coalesce(times, F.lit(0)).alias("times"), F.coalesce(budget, F.lit(0.0)).alias("budget"), F.lit(0).cast("long").alias("threshold"))
     for level in range(1, LEVELS + 1):

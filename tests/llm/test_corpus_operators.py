@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import (
     decontamination,
     line_dedup,
@@ -198,6 +199,16 @@ def test_mix_meets_targets(spark, documents, nothing):
     assert mixing.mixed(nothing).count() == 0
 
 
+def test_only_taken_documents_are_in_the_mix(spark):
+    rows = [(k, "some words " * (k // 10 % 5), "aaabbbbccc"[k % 10] if k % 50 else "wordless") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # The target of b, the largest source with the smallest weight, is below its size.
+    every = {r.doc_id: (r.size, r.taken) for r in mixing.mixed(docs).collect()}
+    got = {r.doc_id: (r.size, r.taken) for r in corpus_pipeline.mix_sources(spark, docs, "").collect()}
+    assert got == {k: x for k, x in every.items() if x[1] or not x[0]}
+    assert len(got) < len(every) == len(rows)
+
+
 def test_url_rules_and_terms(spark):
     judge = url_filter.UrlFilter(url_filter.RULES, ("sex",), ("cheap", "pills")).judge
     assert judge("https://A.Example.NET/en/1?q#x") == ("a.example.net", "/en/1", "example.net/en/", "allow")
