@@ -154,6 +154,13 @@ def test_short_repeated_passages_go(spark):
     assert got == want | {200: "same\nsame\nother", 201: "new"}
 
 
+def test_copies_leave_no_fragments(spark):
+    texts = ["\n".join(f"text {k} line {j}" for j in range(2 + k % 20)) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(docs).collect()}
+    assert got == dict(enumerate(texts + [""] * 60))
+
+
 def test_chunks_join_to_the_text(rows):
     for _, text, *_ in rows:
         if text is not None:
