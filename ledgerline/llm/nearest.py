@@ -6,6 +6,9 @@ tend to be near on some curve.  Each curve is cut into ranges; a query visits th
 ranges around its own on all curves, and what it meets there is ranked by exact
 distance.  Only the directions and range bounds come from a bounded sample; every
 vector is on every curve.
+
+A range with many vectors, or many queries, is dealt to several tasks in parts of
+bounded size.  Every part of its queries meets every part of its vectors.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.table.storage import ensure_checkpoint_dir
 
 DIRECTIONS = 8
 LEVELS = 7
+PART_BYTES = 1 << 25
+"""About how much the vectors take that one task compares at a time, and as much its queries."""
 
 
 def hilbert_keys(cells: np.ndarray, levels: int) -> np.ndarray:
@@ -80,6 +85,30 @@ def usable(vector: str = "embedding") -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _parts(counts: DataFrame, most: int) -> DataFrame:
+    """``(curve, range, parts)`` from a count for each range, so that parts have about ``most`` rows."""
+    return counts.select("curve", "range", F.ceil(F.col("count") / most).cast("int").alias("parts"))
+
+
+def dealt(there: DataFrame, visits: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``part`` and ``visit`` to vectors and to queries, so that each pair in a range meets once.
+
+    Rows have ``vec_id``, ``embedding``, ``curve`` and ``range``.  Of either kind
+    about ``most`` share ``curve``, ``range``, ``part`` and ``visit``.
+    """
+    place, own = ["curve", "range"], F.xxhash64("vec_id", "embedding")
+    parts, shares = (_parts(x.groupBy(*place).count(), most) for x in (there, visits))
+    sizes = F.broadcast(parts.join(shares.withColumnRenamed("parts", "shares"), place).checkpoint())
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns = ["vec_id", "embedding", *place]
+    vectors = there.join(sizes, place).select(*columns, F.pmod(own, "parts").cast("int").alias("part"), each("shares").alias("visit"))
+    queries = visits.join(sizes, place).select(*columns, each("parts").alias("part"), F.pmod(own, "shares").cast("int").alias("visit"))
+    return vectors, queries
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, neighbours: int = 10, curves: int = 16, ranges: int = 64, reach: int = 4, sample_rows: int = 5000
 ) -> DataFrame:
@@ -131,7 +160,9 @@ def nearest(
         found = [np.concatenate([x[k] for x in out] or [np.empty(0)]) for k in range(3)]
         return pa.table({"query_id": found[0].astype(np.int64), "vec_id": found[1].astype(np.int64), "score": found[2].astype(np.float64)})
 
-    met = placed(known).groupBy("curve", "range").cogroup(visits.groupBy("curve", "range")).applyInArrow(rank, kind)
+    there, visits = dealt(placed(known), visits, max(1, PART_BYTES // (8 * size)))
+    cell = ["curve", "range", "part", "visit"]
+    met = there.groupBy(*cell).cogroup(visits.groupBy(*cell)).applyInArrow(rank, kind)
     best = met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return best.withColumn("rank", order).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")

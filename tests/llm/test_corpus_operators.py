@@ -316,3 +316,19 @@ def test_nearest_reaches_recall(spark):
         assert np.array_equal(found.sort_values("rank").score, away[found.sort_values("rank").vec_id])
     assert hits / len(got) >= 0.9
     assert nearest.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_crowded_ranges_are_split(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    rows = [(k, [1.0] * 8 if k % 3 == 0 else rng.normal(size=8).tolist()) for k in range(900)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = vectors.where("vec_id % 20 = 0")
+    whole = sorted(map(tuple, nearest.nearest(vectors, queries, curves=2, ranges=8).collect()))
+    monkeypatch.setattr(nearest, "PART_BYTES", 8 * 8 * 20)
+    assert sorted(map(tuple, nearest.nearest(vectors, queries, curves=2, ranges=8).collect())) == whole
+    at = [F.lit(0).alias("curve"), F.lit(0).alias("range")]
+    there, visits = nearest.dealt(vectors.select("*", *at), queries.select("*", *at), 20)
+    for side in (there, visits):
+        assert side.groupBy("curve", "range", "part", "visit").count().agg(F.max("count")).first()[0] <= 50
+    pairs = there.alias("a").join(visits.alias("b"), ["curve", "range", "part", "visit"]).select("a.vec_id", F.col("b.vec_id").alias("query"))
+    assert pairs.count() == pairs.distinct().count() == 900 * 45
