@@ -22,12 +22,12 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerline.llm.components import components
-from ledgerline.table.storage import ensure_checkpoint_dir
+from ledgerline.table.storage import ensure_checkpoint_dir, scratch_path
 
 BITS = 64
 RING = 8
@@ -177,24 +177,36 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     """
     ensure_checkpoint_dir(documents.sparkSession)
     marked = with_fingerprint(documents.select("doc_id", "text"), shingle_words).drop("text").checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    named = _least_of_each(marked, F.col("doc_id"), max_bits).withColumnRenamed("least", "component_id")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return marked.join(named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def _least_of_each(marked: DataFrame, value: Column, max_bits: int) -> DataFrame:
+    """``(fingerprint, least)``: the smallest ``value`` in the component of each fingerprint."""
+    distinct = marked.groupBy("fingerprint").agg(F.min(value).alias("first"))
     roots = components(fingerprint_links(distinct.select("fingerprint"), max_bits))
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return marked.join(named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    return rooted.join(least, "root").select("fingerprint", "least")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``documents`` without those that have a near copy of smaller ``doc_id``.
+    """One row of ``documents`` for each group of near copies.
 
-    Columns are those given.  Rows that share a ``doc_id`` are one document and
-    stay together.  Rows without an id count as one document, which stays if one
-    of its groups holds no id.
+    Columns are those given.  The row of smallest ``doc_id`` stays, one without an
+    id only if its whole group has none.  Of several such rows a hash decides, and
+    of equal rows a running number; it is written with the documents, so that it
+    means the same row whenever they are read.
     """
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct().alias("kept")
-    return documents.alias("all").join(kept, F.col("all.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
+    spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "near-copies", fresh=True)
+    row = F.struct(*documents.columns)
+    numbered = documents.select(row.alias("row"), "doc_id", "text", F.xxhash64(row).alias("hash"), F.monotonically_increasing_id().alias("number"))
+    with_fingerprint(numbered, shingle_words).drop("doc_id", "text").write.parquet(path)
+    marked = spark.read.parquet(path)
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "hash", "number")
+    kept = _least_of_each(marked.select("fingerprint", place.alias("place")), F.col("place"), max_bits)
+    numbers = kept.select(F.col("least.number").alias("number")).distinct()
+    return marked.join(numbers, "number", "left_semi").select("row.*")

@@ -89,6 +89,14 @@ def test_near_duplicates_equal_all_pairs(documents, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == simhash.keep_one_of_each(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(12)
+    a, b, c = (random_text(rng, 60) for _ in range(3))
+    rows = [(None, a), (None, a), (None, b), (None, b), (7, b), (3, c), (3, c), (3, c + " "), (5, c)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in kept) == [(0, a), (3, c), (7, b)]
+
+
 @pytest.mark.parametrize("spread", [0, 3, 9])
 def test_shard_links_connect_what_pairs_connect(spark, spread):
     rng = random.Random(spread)
