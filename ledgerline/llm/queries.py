@@ -5,7 +5,7 @@ Every function takes the session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
@@ -15,6 +15,7 @@ from ledgerline.llm import (
     nearest,
     personal_data,
     quality,
+    quality_rules,
     simhash,
     substring_dedup,
     toxicity,
@@ -72,7 +73,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     that the classifier adds.
     """
     found = personal_data.found_in(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("plain", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda x: x["kind"] == personal_data.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
     digest = F.sha2(personal_data.as_text(F.col("plain")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, personal_data.as_text(F.array_sort(F.concat("plain", "added"))).alias("spans"))
 
@@ -97,3 +102,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors found for every hundredth vector."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that tell junk from running text, and whether each document is kept; good labelled ones are the trusted texts."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    good = one_label_each(spark.read.parquet(f"{folder}/labels.parquet"), "quality").where("label = 1")
+    found = quality_rules.judged(documents, quality_rules.slot_weights(documents, good))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, "base_failed", "kept", "score")
