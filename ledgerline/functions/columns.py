@@ -6,8 +6,10 @@ inside the JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from functools import reduce
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -83,6 +85,17 @@ def any_null(columns: Sequence[str]) -> Column:
     return any_of([F.col(c).isNull() for c in columns])
 
 
+def array_literal(values: Sequence, kind: str) -> Column:
+    """``values`` as one constant of the array type ``kind``, however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), kind)
+
+
+def positions(versions: Sequence[int], last: int) -> Callable[[Column], Column]:
+    """How many of the sorted ``versions`` lie before a version from 1 to ``last``; all of them for null."""
+    before = array_literal([bisect_left(versions, v) for v in range(last + 1)], "array<int>")
+    return lambda version: F.coalesce(F.get(before, version.cast("int")), F.lit(len(versions)))
+
+
 def label_to_tag_py(label: str) -> str:
     """Tag name of an extract label: hyphens become underscores."""
     return label.replace("-", "_")

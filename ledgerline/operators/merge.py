@@ -155,15 +155,21 @@ def delete_matching(
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], cdc_col: str = "cdc") -> DataFrame:
     """Apply a whole change set: drop keys with ``D`` or ``U``, add ``I`` and ``U`` rows.
 
-    Applying ``diff(a, b)`` to ``a`` yields ``b``.
+    Applying ``diff(a, b)`` to ``a`` yields ``b``.  One full outer join decides for
+    each key which rows stay and which come, so the change set is computed once.
+    A change set has one row per key.
     """
     keys = list(keys)
     cols = target.columns
-    kind = F.col(cdc_col)
-    removed = changes.where(kind.isin(DELETE, UPDATE)).select(*keys).alias("c")
-    kept = target.alias("t").join(removed, _on(keys, "t", "c"), "left_anti")
-    added = changes.where(kind.isin(INSERT, UPDATE)).select(*cols)
-    return kept.unionByName(added)
+    s = changes.select(*cols, F.col(cdc_col).alias("_kind")).alias("s")
+    t = target.select(*cols, F.lit(True).alias("_present")).alias("t")
+    kind = F.col("s._kind")
+    stays = F.col("t._present").isNotNull() & ~F.coalesce(kind.isin(DELETE, UPDATE), F.lit(False))
+    rows = F.array(
+        F.when(stays, F.struct(*[F.col(f"t.{c}").alias(c) for c in cols])),
+        F.when(kind.isin(INSERT, UPDATE), F.struct(*[F.col(f"s.{c}").alias(c) for c in cols])),
+    )
+    return t.join(s, _on(keys, "t", "s"), "full_outer").select(F.inline(F.filter(rows, lambda x: x.isNotNull())))
 
 
 def merge_sync(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:

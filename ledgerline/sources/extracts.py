@@ -22,12 +22,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def table_state(spark: SparkSession, base_dir: str, *names: str) -> str:
-    """A text that changes when the files of the named tables do; no row is read for it."""
+    """A text that changes when the files of the named tables do; no file is opened for it."""
     states = []
     for name in names:
-        files = read_table(spark, base_dir, name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        ).distinct()
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{base_dir.rstrip('/')}/{name}.parquet")
+        files = listed.select("path", "length", "modificationTime")
         states.append(str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]))
     return ",".join(states)
 

@@ -60,5 +60,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema("value string").text(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False

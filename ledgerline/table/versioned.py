@@ -33,8 +33,9 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -51,7 +52,9 @@ from ledgerline.functions.columns import (
     INSERT,
     UPDATE,
     any_null,
+    array_literal,
     label_to_tag_py,
+    positions,
     values_differ,
     any_of,
 )
@@ -62,6 +65,9 @@ FILES_SCHEMA = (
     "null_value_counts map<string,bigint>, lower_bounds map<string,string>, upper_bounds map<string,string>"
 )
 
+VERSIONS_AT_ONCE = 100
+"""Versions that one job writes at most; each adds a few counters to its plan."""
+
 RESERVED_COLUMNS = ("cdc", "_change_type", "_cdc", "_version", "_run", "_change_ordinal", "_commit_snapshot_id")
 
 JOURNAL_SCHEMA = StructType(
@@ -131,8 +137,9 @@ class JournalState:
     def total_rows(self) -> int:
         return self.commits[self.last_version]["total_records"] if self.commits else 0
 
-    def committed_runs(self) -> list[str]:
-        return sorted({c["run_id"] for c in self.commits.values()})
+    def changed(self, version: int) -> bool:
+        """Whether the version has change rows, and so a folder in the log."""
+        return self.commits[version]["added_records"] + self.commits[version]["deleted_records"] > 0
 
     def runs_by_log_root(self, own_root: str) -> dict[str, dict[str, list[int]]]:
         """Committed versions per run, grouped by the log folder holding their files.
@@ -355,11 +362,12 @@ class VersionedTable:
         and re-running a finished one adds nothing.  Rejected labels are checked
         again as long as no later label is committed.
 
-        The whole series is computed by one job: the committed row images
-        (from the latest saved checkpoint on) and every new extract are
-        shuffled once by key, a window ordered by version finds each key's
-        current row and compares its consecutive images, and the change log
-        of all new versions is written in one append.
+        Up to ``VERSIONS_AT_ONCE`` extracts are computed together.  A first pass
+        shuffles keys and row hashes only, to find the extracts to reject.  Then
+        the committed row images (from the latest saved checkpoint on) and the
+        new extracts are shuffled once by key: repeated rows go, and a window
+        ordered by version compares each key's consecutive images.  The change
+        log of all new versions is written in one append.
         """
         with _write_lock(self.path):
             return self._load_series(rows, labels, label_col, tag, tag_of, refuse, scope, validate, checkpoint_every)
@@ -368,10 +376,9 @@ class VersionedTable:
         tag_of = tag_of or label_to_tag_py
         labels = list(labels)
         journal = self.journal()
-        pending = journal.pending_labels(labels)
-        if pending:
+        for pending in batched(journal.pending_labels(labels), VERSIONS_AT_ONCE):
             before = journal.last_version
-            added = self._load_pending(rows, label_col, pending, journal, tag, tag_of, refuse or {}, scope, validate)
+            added = self._load_pending(rows, label_col, list(pending), journal, tag, tag_of, refuse or {}, scope, validate)
             journal = self._journal_of(journal.events + added)
             after = journal.last_version
             if checkpoint_every and after // checkpoint_every > before // checkpoint_every:
@@ -396,21 +403,25 @@ class VersionedTable:
                 out.append(LoadResult(label, False, None, None, None, None, None, "not loaded"))
         return out
 
-    def _check_extracts(self, candidates: DataFrame) -> dict[str, str]:
+    def _check_extracts(self, extracts: DataFrame) -> dict[str, str]:
         """Rejection reason per label (labels absent from the result are fine).
 
-        Two partial aggregations: rows per (label, key) after de-duplication,
-        then problems per label.  A hot key or a large NULL-key group is
-        combined map-side, never collected in one task.
+        Rows of a key differ if the smallest and the largest of their hashes do,
+        for either of two 64-bit hashes.  Only keys and hashes are shuffled, after
+        a partial aggregation, so a hot key or a large group of rows without a key
+        never meets in one task.
         """
-        per_key = candidates.groupBy("_label", *self.keys).agg(F.count(F.lit(1)).alias("_n"))
         null_key = any_null(self.keys)
+        hashes = {"_a": F.xxhash64(*self.columns), "_b": F.xxhash64(F.lit(1), *self.columns)}
+        hashed = extracts.select("_label", *self.keys, *[x.alias(name) for name, x in hashes.items()])
+        # Rows without a key are counted one by one, but exact repeats once.
+        per_key = hashed.groupBy("_label", *self.keys, F.when(null_key, F.col("_a")).alias("_row")).agg(
+            *[f(x).alias(f"{name}{x}") for x in hashes for name, f in (("least", F.min), ("most", F.max))]
+        )
+        differ = any_of([F.col(f"least{x}") != F.col(f"most{x}") for x in hashes])
         problems = (
             per_key.groupBy("_label")
-            .agg(
-                F.sum(F.when(null_key, F.col("_n")).otherwise(0)).alias("null_rows"),
-                F.count_if(~null_key & (F.col("_n") > 1)).alias("conflicts"),
-            )
+            .agg(F.count_if(null_key).alias("null_rows"), F.count_if(~null_key & differ).alias("conflicts"))
             .where((F.col("null_rows") > 0) | (F.col("conflicts") > 0))
             .collect()
         )
@@ -436,34 +447,27 @@ class VersionedTable:
         scope: DataFrame | None = None,
         validate: bool = True,
     ) -> list[dict]:
-        candidates = (
-            rows.where(F.col(label_col).isin(pending))
-            .select(F.col(label_col).alias("_label"), *self.columns)
-            .distinct()
-            .persist()
-        )
-        try:
-            checkable = [label for label in pending if label not in refuse]
-            reasons = dict(refuse)
-            if checkable and validate:
-                reasons.update(self._check_extracts(candidates.where(F.col("_label").isin(checkable))))
-            accepted = [label for label in pending if label not in reasons]
-            base_v = journal.last_version
-            versions = {label: base_v + i + 1 for i, label in enumerate(accepted)}
-            if tag:
-                named: dict[str, str] = {}
-                for label in accepted:
-                    name = tag_of(label)
-                    if named.setdefault(name, label) != label:
-                        raise TableError(f"labels {named[name]!r} and {label!r} both give tag {name!r}")
-                    if name in journal.tags and journal.tags[name] != versions[label]:
-                        raise TableError(f"tag {name!r} already names version {journal.tags[name]}")
-            run_id = uuid.uuid4().hex
-            counts = {}
-            if accepted:
-                counts = self._write_versions(candidates, versions, base_v, run_id, scope, journal)
-        finally:
-            candidates.unpersist()
+        extracts = rows.where(F.col(label_col).isin(pending)).select(F.col(label_col).alias("_label"), *self.columns)
+        checkable = [label for label in pending if label not in refuse]
+        reasons = dict(refuse)
+        if checkable and validate:
+            reasons.update(self._check_extracts(extracts.where(F.col("_label").isin(checkable))))
+        accepted = [label for label in pending if label not in reasons]
+        base_v = journal.last_version
+        versions = {label: base_v + i + 1 for i, label in enumerate(accepted)}
+        if tag:
+            named: dict[str, str] = {}
+            for label in accepted:
+                name = tag_of(label)
+                if named.setdefault(name, label) != label:
+                    raise TableError(f"labels {named[name]!r} and {label!r} both give tag {name!r}")
+                if name in journal.tags and journal.tags[name] != versions[label]:
+                    raise TableError(f"tag {name!r} already names version {journal.tags[name]}")
+        run_id = uuid.uuid4().hex
+        counts = {}
+        if accepted:
+            log_rows = self._version_changes(extracts, versions, base_v, scope, journal)
+            counts = self._write_log(log_rows, run_id, list(versions.values()))
 
         events = [] if journal.events else [self._creation(1, None)]
         seq = journal.next_seq + len(events)
@@ -519,18 +523,18 @@ class VersionedTable:
             "total_records": total_before + inserted - deleted,
         }
 
-    def _write_versions(
+    def _version_changes(
         self,
-        candidates: DataFrame,
+        extracts: DataFrame,
         versions: dict[str, int],
         base_v: int,
-        run_id: str,
         scope: DataFrame | None = None,
         journal: JournalState | None = None,
-    ) -> dict[int, tuple[int, int, int]]:
+    ) -> DataFrame:
+        """The change rows that turn version ``base_v`` into the first extract, that into the second, and so on."""
         last_v = max(versions.values())
         mapping = F.create_map(*[x for label, v in versions.items() for x in (F.lit(label), F.lit(v))])
-        new = candidates.where(F.col("_label").isin(list(versions))).select(
+        new = extracts.where(F.col("_label").isin(list(versions))).select(
             *self.columns,
             F.element_at(mapping, F.col("_label")).cast("bigint").alias("_v"),
             F.lit(1).alias("_src"),
@@ -564,15 +568,18 @@ class VersionedTable:
             F.lag(F.struct(*self.payload)).over(w).alias("_prev"),
         )
         is_new = F.col("_src") == 1
+        # Rows that an extract repeats are neighbours here: only the first one
+        # can insert or update, and only the last one can be followed by a gap.
+        is_first = is_new & ~F.coalesce((F.col("_psrc") == 1) & (F.col("_pv") == F.col("_v")), F.lit(False))
         follows_new = (F.col("_psrc") == 1) & (F.col("_pv") == F.col("_v") - 1)
         follows_base = (
             (F.col("_psrc") == 0) & (F.col("_pct") == FEED_INSERT) & (F.col("_v") == F.lit(base_v + 1))
         )
         was_present = F.coalesce(follows_new | follows_base, F.lit(False))
         changed = any_of([values_differ(F.col(f"_prev.{c}"), F.col(c)) for c in self.payload])
-        updated = is_new & was_present & changed
-        inserted = is_new & ~was_present
-        not_next = F.col("_nv").isNull() | (F.col("_nv") != F.col("_v") + 1)
+        updated = is_first & was_present & changed
+        inserted = is_first & ~was_present
+        not_next = F.col("_nv").isNull() | (F.col("_nv") > F.col("_v") + 1)
         gone_next = is_new & not_next & (F.col("_v") < F.lit(last_v))
         # A key of the base state (its last committed image is an INSERT) that
         # has no row in the first new version is deleted there.
@@ -602,27 +609,23 @@ class VersionedTable:
             F.when(gone_next, image(current, FEED_DELETE, F.lit(DELETE), F.col("_v") + 1)),
             F.when(base_gone, image(current, FEED_DELETE, F.lit(DELETE), F.lit(base_v + 1).cast("bigint"))),
         )
-        log_rows = seq.select(F.inline(F.filter(images, lambda x: x.isNotNull()))).withColumn(
-            "_run", F.lit(run_id)
-        )
-        return self._write_log(log_rows, run_id)
-
-    def _write_log(self, log_rows: DataFrame, run_id: str) -> dict[int, tuple[int, int, int]]:
-        """Append a run's change rows; keys inserted, updated and deleted by version."""
-        log_rows.write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
-        written = (
-            self.spark.read.schema(self.log_schema)
-            .parquet(self.log_path)
-            .where((F.col("_run") == run_id))
-            .groupBy("_version")
-            .agg(
-                F.count_if((F.col("_change_type") == FEED_INSERT) & (F.col("_cdc") == INSERT)).alias("i"),
-                F.count_if((F.col("_change_type") == FEED_INSERT) & (F.col("_cdc") == UPDATE)).alias("u"),
-                F.count_if((F.col("_change_type") == FEED_DELETE) & (F.col("_cdc") == DELETE)).alias("d"),
-            )
-            .collect()
-        )
-        return {r["_version"]: (r["i"], r["u"], r["d"]) for r in written}
+        return seq.select(F.inline(F.filter(images, lambda x: x.isNotNull())))
+
+    def _write_log(self, log_rows: DataFrame, run_id: str, versions: Sequence[int]) -> dict[int, tuple[int, int, int]]:
+        """Append a run's change rows of ``versions``; keys inserted, updated and deleted by version.
+
+        The rows are dealt by version, so that a version gets as many files as its
+        size asks for.  They are counted on their way to the files, behind the last
+        shuffle, where a repeated task does not count twice.
+        """
+        kinds = {"i": (FEED_INSERT, INSERT), "u": (FEED_INSERT, UPDATE), "d": (FEED_DELETE, DELETE)}
+        of_kind = {k: (F.col("_change_type") == change) & (F.col("_cdc") == cdc) for k, (change, cdc) in kinds.items()}
+        counts = [F.count_if((F.col("_version") == v) & is_kind).alias(f"{k}{v}") for v in versions for k, is_kind in of_kind.items()]
+        written = Observation()
+        dealt = log_rows.withColumn("_run", F.lit(run_id)).hint("rebalance", "_version")
+        dealt.observe(written, *counts).write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
+        found = written.get
+        return {v: tuple(found.get(f"{k}{v}") or 0 for k in kinds) for v in versions}
 
     # ------------------------------------------------------------------- tags
     def create_tag(self, name: str, version: int | None = None) -> None:
@@ -698,8 +701,7 @@ class VersionedTable:
     def log(self, after: int | None = None, upto: int | None = None, journal: JournalState | None = None) -> DataFrame:
         """Committed change-log rows of versions in ``(after, upto]``.
 
-        Both bounds and the committed-run filter are partition filters, so
-        only the needed version folders are listed and read.
+        Only the folders of these versions are listed and read.
         """
         journal = journal or self.journal()
         return self._committed_log(journal, after, upto).drop("_run")
@@ -710,15 +712,15 @@ class VersionedTable:
         """Committed log rows, read from every log folder the journal points at."""
         parts = []
         for root, runs in journal.runs_by_log_root(self.log_path).items():
-            if not path_exists(self.spark, root):
+            folders = [
+                f"{root}/_version={v}/_run={run}"
+                for run, versions in runs.items()
+                for v in versions
+                if (after is None or v > after) and (upto is None or v <= upto) and journal.changed(v)
+            ]
+            if not folders:
                 continue
-            df = self.spark.read.schema(self.log_schema).parquet(root)
-            cond = any_of([(F.col("_run") == run) & F.col("_version").isin(versions) for run, versions in runs.items()])
-            if after is not None:
-                cond = cond & (F.col("_version") > F.lit(after))
-            if upto is not None:
-                cond = cond & (F.col("_version") <= F.lit(upto))
-            df = df.where(cond)
+            df = self.spark.read.schema(self.log_schema).option("basePath", root).parquet(*folders)
             if file_info:
                 df = df.select(
                     "*",
@@ -774,8 +776,11 @@ class VersionedTable:
             if copy.exists():
                 raise TableError(f"there is a table at {path} already")
             journal, run_id = self.journal(), uuid.uuid4().hex
-            left = self.log(journal=journal).join(keys.select(*self.keys).distinct(), self.keys, "left_anti")
-            counts = copy._write_log(left.select(*self.columns, "_change_type", "_cdc", "_version", F.lit(run_id).alias("_run")), run_id)
+            gone, counts = keys.select(*self.keys).distinct(), {}
+            for versions in batched(sorted(journal.commits), VERSIONS_AT_ONCE):
+                log = self.log(after=versions[0] - 1, upto=versions[-1], journal=journal)
+                left = log.join(gone, self.keys, "left_anti").select(*self.columns, "_change_type", "_cdc", "_version")
+                counts |= copy._write_log(left, run_id, versions)
             events, total = [], 0
             for e in journal.events:
                 if e["event"] == "commit":
@@ -915,22 +920,17 @@ class VersionedTable:
     def states_at_tags(self, journal: JournalState | None = None) -> DataFrame:
         """The state at every tag in one pass, with ``tag`` and ``snapshot_id``.
 
-        Each row image lives over ``[from_version, to_version)`` and picks the
-        tagged versions inside its lifetime from the journal's list of tags, so
-        untagged versions (for example many stream micro-batches) cost nothing.
+        Each row image lives over ``[from_version, to_version)``.  Two lookups say
+        where these versions stand among the tags, sorted by version; the tags in
+        between are those that show the image.
         """
         journal = journal or self.journal()
-        last = journal.last_version
-        lives = self.image_lifetimes(journal)
-        until = F.coalesce(F.col("to_version"), F.lit(last + 1).cast("bigint"))
-        tag_pairs = sorted(journal.tags.items(), key=lambda kv: (kv[1], kv[0]))
-        none = F.array().cast("array<struct<tag:string,snapshot_id:bigint>>")
-        tagged = [F.struct(F.lit(t).alias("tag"), F.lit(v).cast("bigint").alias("snapshot_id")) for t, v in tag_pairs]
-        inside = F.filter(
-            F.array(*tagged) if tagged else none,
-            lambda x: (x["snapshot_id"] >= F.col("from_version")) & (x["snapshot_id"] < until),
-        )
-        return lives.select(*self.columns, F.inline(inside)).select("tag", "snapshot_id", *self.columns)
+        tags = sorted((v, t) for t, v in journal.tags.items())
+        place = positions([v for v, _ in tags], journal.last_version)
+        named = array_literal([{"tag": t, "snapshot_id": v} for v, t in tags], "array<struct<tag:string,snapshot_id:bigint>>")
+        first = place(F.col("from_version"))
+        shown = F.slice(named, first + 1, place(F.col("to_version")) - first)
+        return self.image_lifetimes(journal).select(*self.columns, F.inline(shown)).select("tag", "snapshot_id", *self.columns)
 
     # -------------------------------------------------------------- metadata
     def history(self) -> DataFrame:
@@ -978,29 +978,39 @@ class VersionedTable:
         )
 
     def files(self) -> DataFrame:
-        """Data files holding the current table's rows, with live-row statistics.
+        """Data files holding the current table's rows.
 
-        Per file: path, format, the version that wrote it, live record count,
-        file size, and per-column NULL counts and lower/upper bounds (as text)
-        over the live rows.
+        Per file: path, format, the version that wrote it, its live records (rows of
+        the current table), file size, per-column NULL counts over the live
+        records, and lower and upper bounds (as text) over all row images in it.
+
+        A row's newest image is found from its key and version.  What is shuffled
+        besides is a number for the file and one bit for each column that is NULL.
         """
         journal = self.journal()
-        last = journal.last_version
         if not journal.commits:
             return self.spark.createDataFrame([], FILES_SCHEMA)
-        log = self._committed_log(journal, upto=last, file_info=True)
-        newest = Window.partitionBy(*self.keys).orderBy(F.col("_version").desc(), F.col("_change_type").desc())
-        live = log.withColumn("_rn", F.row_number().over(newest)).where(
-            (F.col("_rn") == 1) & (F.col("_change_type") == FEED_INSERT)
+        log = self._committed_log(journal, file_info=True).withColumn("_file", F.xxhash64("file_path"))
+        n_words = -(-len(self.columns) // 60)
+        nulls = [
+            sum((F.col(c).isNull().cast("long") * (1 << k) for k, c in enumerate(self.columns[60 * w : 60 * w + 60])), F.lit(0).cast("long")).alias(f"_nulls{w}")
+            for w in range(n_words)
+        ]
+        is_live = F.col("_change_type") == FEED_INSERT
+        image = log.select(*self.keys, (F.col("_version") * 2 + is_live.cast("int")).alias("_age"), "_file", *nulls)
+        words = [f"_nulls{w}" for w in range(n_words)]
+        newest = image.groupBy(*self.keys).agg(F.max("_age").alias("_age"), *[F.max_by(c, "_age").alias(c) for c in ("_file", *words)])
+
+        def is_null(k: int) -> Column:
+            return F.getbit(f"_nulls{k // 60}", F.lit(k % 60)) == 1
+
+        live = newest.where(F.col("_age") % 2 == 1).groupBy("_file").agg(
+            F.count("*").alias("record_count"), *[F.count_if(is_null(k)).alias(f"_nulls_{c}") for k, c in enumerate(self.columns)]
         )
-        aggs = [F.count(F.lit(1)).alias("record_count")]
-        for c in self.columns:
-            aggs += [
-                F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}"),
-                F.min(F.col(c).cast("string")).alias(f"_min_{c}"),
-                F.max(F.col(c).cast("string")).alias(f"_max_{c}"),
-            ]
-        per_file = live.groupBy("file_path", "file_size_in_bytes", "_version").agg(*aggs)
+        bounds = log.groupBy("_file", "file_path", "file_size_in_bytes", "_version").agg(
+            *[f(F.col(c).cast("string")).alias(f"_{name}_{c}") for c in self.columns for name, f in (("min", F.min), ("max", F.max))]
+        )
+        per_file = live.join(bounds, "_file")
 
         def as_map(prefix: str) -> Column:
             return F.create_map(*[x for c in self.columns for x in (F.lit(c), F.col(f"{prefix}{c}"))])

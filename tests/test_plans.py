@@ -12,10 +12,29 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
-def test_time_travel_prunes_version_folders(spark, sf001, capsys):
-    plan = plan_of(cs.read_as_of_version(spark, sf001, version=3), capsys)
-    assert "PartitionFilters" in plan and "_version" in plan.split("PartitionFilters")[1].split("\n")[0]
-    assert "WindowGroupLimit" in plan
+def test_time_travel_lists_only_the_needed_folders(spark, sf001, capsys):
+    old = cs.read_as_of_version(spark, sf001, version=3)
+    assert {f.split("/_version=")[1].split("/")[0] for f in old.inputFiles()} == {"1", "2", "3"}
+    assert "WindowGroupLimit" in plan_of(old, capsys)
+
+
+def exchanges(plan):
+    """The shuffles of a formatted plan, each with what it deals rows by."""
+    return [part.split("Arguments: ")[1].split("\n")[0] for part in plan.split("\n\n") if ") Exchange" in part and "Arguments: " in part]
+
+
+def test_a_series_load_shuffles_full_rows_once(spark, sf001, table_dir, capsys):
+    rows = spark.read.parquet(f"{sf001}/customer_extracts.parquet").withColumnRenamed("extract_label", "_label")
+    table = cs.customer_table(spark, table_dir)
+    changes = table._version_changes(rows, {"2023_07_01": 1, "2023_08_01": 2, "2023_09_01": 3}, 0)
+    plan = plan_of(changes, capsys)
+    assert len(exchanges(plan)) == 1 and "hashpartitioning(customer_number" in exchanges(plan)[0]
+    assert "InMemoryTableScan" not in plan
+
+
+def test_changes_are_applied_in_one_join(spark, sf001, capsys):
+    # Both extracts are read for the change set, and the first one as the table.
+    assert plan_of(ec.apply_changes(spark, sf001), capsys).count(") Scan parquet") == 3
 
 
 def test_core_operators_stay_in_the_jvm(spark, sf001, capsys):
