@@ -33,6 +33,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -119,6 +120,7 @@ class JournalState:
     checkpoints: dict[int, str] = field(default_factory=dict)
     events: list[dict] = field(default_factory=list)
     definition: str | None = None
+    expired: dict[str, int] = field(default_factory=dict)
 
     @property
     def last_version(self) -> int:
@@ -156,9 +158,10 @@ class JournalState:
         """Labels still to load, in order.
 
         A rejected label is tried again, as its delivery may have been
-        corrected, unless a later label is committed already.
+        corrected, unless a later label is committed already.  Labels of expired
+        versions have been loaded.
         """
-        committed = {c["label"] for c in self.commits.values()}
+        committed = {c["label"] for c in self.commits.values()} | set(self.expired)
         last = max((k for k, label in enumerate(labels) if label in committed), default=-1)
         return [label for k, label in enumerate(labels) if label not in committed and (k > last or label not in self.rejects)]
 
@@ -281,6 +284,8 @@ class VersionedTable:
                 state.tag_order.append(e["tag"])
             elif e["event"] == "reject":
                 state.rejects[e["label"]] = e["reason"]
+            elif e["event"] == "expire":
+                state.expired[e["label"]] = e["snapshot_id"]
             elif e["event"] == "checkpoint":
                 state.checkpoints[e["snapshot_id"]] = e["run_id"]
         return state
@@ -397,12 +402,18 @@ class VersionedTable:
                 out.append(
                     LoadResult(label, True, c["snapshot_id"], c["total_records"], c["inserted"], c["updated"], c["deleted"])
                 )
+            elif label in journal.expired:
+                out.append(LoadResult(label, True, journal.expired[label], None, None, None, None, "expired"))
             elif label in journal.rejects:
                 out.append(LoadResult(label, False, None, None, None, None, None, journal.rejects[label]))
             else:
                 out.append(LoadResult(label, False, None, None, None, None, None, "not loaded"))
         return out
 
+    def check(self, rows: DataFrame, label_col: str = "extract_label") -> dict[str, str]:
+        """Why extracts can't be loaded, by label; those that can are absent."""
+        return self._check_extracts(rows.select(F.col(label_col).alias("_label"), *self.columns))
+
     def _check_extracts(self, extracts: DataFrame) -> dict[str, str]:
         """Rejection reason per label (labels absent from the result are fine).
 
@@ -620,12 +631,16 @@ class VersionedTable:
         """
         kinds = {"i": (FEED_INSERT, INSERT), "u": (FEED_INSERT, UPDATE), "d": (FEED_DELETE, DELETE)}
         of_kind = {k: (F.col("_change_type") == change) & (F.col("_cdc") == cdc) for k, (change, cdc) in kinds.items()}
-        counts = [F.count_if((F.col("_version") == v) & is_kind).alias(f"{k}{v}") for v in versions for k, is_kind in of_kind.items()]
-        written = Observation()
-        dealt = log_rows.withColumn("_run", F.lit(run_id)).hint("rebalance", "_version")
-        dealt.observe(written, *counts).write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
-        found = written.get
-        return {v: tuple(found.get(f"{k}{v}") or 0 for k in kinds) for v in versions}
+        found: dict[int, tuple[int, int, int]] = {}
+        for block in batched(versions, VERSIONS_AT_ONCE):
+            counts = [F.count_if((F.col("_version") == v) & is_kind).alias(f"{k}{v}") for v in block for k, is_kind in of_kind.items()]
+            written = Observation()
+            part = log_rows.where(F.col("_version").between(block[0], block[-1])) if len(versions) > len(block) else log_rows
+            dealt = part.withColumn("_run", F.lit(run_id)).hint("rebalance", "_version")
+            dealt.observe(written, *counts).write.mode("append").partitionBy("_version", "_run").parquet(self.log_path)
+            seen = written.get
+            found |= {v: tuple(seen.get(f"{k}{v}") or 0 for k in kinds) for v in block}
+        return found
 
     # ------------------------------------------------------------------- tags
     def create_tag(self, name: str, version: int | None = None) -> None:
@@ -776,11 +791,8 @@ class VersionedTable:
             if copy.exists():
                 raise TableError(f"there is a table at {path} already")
             journal, run_id = self.journal(), uuid.uuid4().hex
-            gone, counts = keys.select(*self.keys).distinct(), {}
-            for versions in batched(sorted(journal.commits), VERSIONS_AT_ONCE):
-                log = self.log(after=versions[0] - 1, upto=versions[-1], journal=journal)
-                left = log.join(gone, self.keys, "left_anti").select(*self.columns, "_change_type", "_cdc", "_version")
-                counts |= copy._write_log(left, run_id, versions)
+            left = self.log(journal=journal).join(keys.select(*self.keys).distinct(), self.keys, "left_anti")
+            counts = copy._write_log(left.select(*self.columns, "_change_type", "_cdc", "_version"), run_id, sorted(journal.commits))
             events, total = [], 0
             for e in journal.events:
                 if e["event"] == "commit":
@@ -792,6 +804,72 @@ class VersionedTable:
             copy._append_journal(events)
             return copy
 
+    def copy_with(self, path: str, versions: Sequence[int]) -> "VersionedTable":
+        """A new table at ``path`` that keeps only ``versions`` of this one, with their numbers and tags.
+
+        The first of them inserts all its rows, each later one what differs from the
+        one before it.  A row that only other versions held is in no file of the
+        copy, and their tags are unknown there; their labels count as loaded.
+        """
+        with _write_lock(path.rstrip("/")):
+            copy = VersionedTable(self.spark, path, self.schema, self.keys)
+            if copy.exists():
+                raise TableError(f"there is a table at {path} already")
+            journal, run_id, kept = self.journal(), uuid.uuid4().hex, sorted(set(versions))
+            for v in kept:
+                self.resolve(v, journal)
+            counts = copy._write_log(self._changes_among(kept, journal), run_id, kept)
+            events, total, parent = [], 0, None
+            for e in journal.events:
+                if e["event"] == "commit" and e["snapshot_id"] in counts:
+                    counted = self._counted(counts[e["snapshot_id"]], total)
+                    total = counted["total_records"]
+                    events.append({**e, **counted, "parent_id": parent, "run_id": run_id, "log_root": None})
+                    parent = e["snapshot_id"]
+                elif e["event"] == "commit":
+                    events.append({"seq": e["seq"], "event": "expire", "label": e["label"], "snapshot_id": e["snapshot_id"], "event_time": e["event_time"]})
+                elif e["event"] not in ("checkpoint", "tag") or (e["event"] == "tag" and e["snapshot_id"] in counts):
+                    events.append(e)
+            copy._append_journal(events)
+            return copy
+
+    def _changes_among(self, versions: Sequence[int], journal: JournalState) -> DataFrame:
+        """The change rows of a history that has only ``versions``, which are sorted.
+
+        Each row image is mapped to the stretch of ``versions`` that show it.  Images
+        of a key that follow one another there with the same values are one image.
+        The windows share the partitioning by key.
+        """
+        place, numbers = positions(versions, journal.last_version), array_literal(versions, "array<bigint>")
+        lives = self.image_lifetimes(journal).select(*self.columns, place(F.col("from_version")).alias("_first"), place(F.col("to_version")).alias("_end"))
+        w, row = Window.partitionBy(*self.keys).orderBy("_first"), F.struct(*self.payload)
+        shown = lives.where(F.col("_first") < F.col("_end")).select(
+            "*",
+            F.when(F.lag("_end").over(w) == F.col("_first"), F.lag(row).over(w)).alias("_old"),
+            F.when(F.lead("_first").over(w) == F.col("_end"), F.lead(row).over(w)).alias("_new"),
+        )
+        comes = ~F.col("_old").eqNullSafe(row)
+        goes = (F.col("_end") < len(versions)) & ~F.col("_new").eqNullSafe(row)
+
+        def change(when: Column, change_type: str, other: str, alone: str, at: str) -> Column:
+            kind = F.when(F.col(other).isNull(), alone).otherwise(UPDATE)
+            return F.when(when, F.struct(F.lit(change_type).alias("_change_type"), kind.alias("_cdc"), F.get(numbers, F.col(at)).alias("_version")))
+
+        changes = F.array_compact(F.array(change(comes, FEED_INSERT, "_old", INSERT, "_first"), change(goes, FEED_DELETE, "_new", DELETE, "_end")))
+        return shown.select(*self.columns, F.inline(changes))
+
+    def stored_keys(self) -> DataFrame:
+        """Each key with the path of each file that holds a row of it, as often as it does.
+
+        Covers every file in the folders of this table's log and saved states, also
+        those that no version needs, and the logs that its first versions come from.
+        """
+        roots = {self.log_path, self.checkpoint_root, *self.journal().runs_by_log_root(self.log_path)}
+        found = [self.spark.read.schema(self.schema).parquet(root) for root in sorted(roots) if path_exists(self.spark, root)]
+        held = [rows.select(*self.keys, F.col("_metadata.file_path").alias("file_path")) for rows in found]
+        nothing = self.spark.createDataFrame([], self.schema).select(*self.keys, F.lit("").alias("file_path"))
+        return reduce(DataFrame.unionByName, held) if held else nothing
+
     def _images(self, version: int, journal: JournalState, keys: DataFrame | None = None) -> DataFrame:
         """Committed row images up to ``version``: the latest saved state at or
         before it (as INSERT images) plus the later log, optionally cut down to
