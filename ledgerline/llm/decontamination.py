@@ -5,7 +5,9 @@ least one of them stands unchanged wherever the item occurs within that budget.
 Exact hits of all pieces are found in one pass over a text, and around each hit
 Myers' bit-parallel algorithm computes the edit distance to the whole item.
 
-Benchmark items are a query set: they go to the tasks in blocks of bounded size.
+Benchmark items are a query set: they go to the tasks in blocks of bounded size, all
+blocks one after the other.  The driver and each task hold all items, so a benchmark
+has to fit into their memory; some hundred million characters do.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import free_name
+
 BLOCK_CHARS = 4_000_000
 """Characters of benchmark items that one pass over the documents looks for."""
 
@@ -26,17 +30,17 @@ def normal(text: str | None) -> str:
     return " ".join(text.lower().split()) if text else ""
 
 
-def least_edits(pattern: str, text: str, budget: int) -> int | None:
-    """The fewest edits that turn ``pattern`` into some substring of ``text``; None above ``budget``."""
-    if pattern in text:
-        return 0
-    size = len(pattern)
+def _distances(pattern: str, text: str, from_start: bool) -> Iterator[int]:
+    """The edits between ``pattern`` and what ends at each character of ``text``.
+
+    That is the best piece of text ending there, or with ``from_start`` the whole text so far.
+    """
     places: dict[str, int] = {}
     for k, char in enumerate(pattern):
         places[char] = places.get(char, 0) | 1 << k
-    full, last = (1 << size) - 1, 1 << size - 1
-    plus, minus, distance = full, 0, size
-    best = size
+    distance = len(pattern)
+    full, last = (1 << distance) - 1, 1 << distance - 1
+    plus, minus, first = full, 0, int(from_start)
     for char in text:
         equal = places.get(char, 0)
         down = equal | minus
@@ -46,9 +50,34 @@ def least_edits(pattern: str, text: str, budget: int) -> int | None:
             distance += 1
         elif less & last:
             distance -= 1
-        more, less = more << 1 & full, less << 1 & full
+        more, less = (more << 1 | first) & full, less << 1 & full
         plus, minus = less | ~(down | more) & full, more & down
-        best = min(best, distance)
+        yield distance
+
+
+def least_edits(pattern: str, text: str, budget: int) -> int | None:
+    """The fewest edits that turn ``pattern`` into some substring of ``text``; None above ``budget``."""
+    if pattern in text:
+        return 0
+    best = min(_distances(pattern, text, False), default=len(pattern))
+    return min(best, len(pattern)) if min(best, len(pattern)) <= budget else None
+
+
+def _is_edge(text: str, place: int) -> bool:
+    """Whether no word goes on across ``place``."""
+    return not (0 < place < len(text) and text[place - 1].isalnum() and text[place].isalnum())
+
+
+def edits_of_words(pattern: str, text: str, near: int, budget: int) -> int | None:
+    """The fewest edits between ``pattern`` and whole words of ``text`` that begin within ``budget`` of ``near``."""
+    least, most = max(0, near - budget), near + len(pattern) + budget
+    if least_edits(pattern, text[least:most], budget) is None:
+        return None
+    best = budget + 1
+    for start in range(least, min(near + budget, len(text) - 1) + 1):
+        if _is_edge(text, start):
+            ends = enumerate(_distances(pattern, text[start : start + len(pattern) + budget], True), start + 1)
+            best = min([best, *(edits for end, edits in ends if edits < best and _is_edge(text, end))])
     return best if best <= budget else None
 
 
@@ -79,7 +108,7 @@ class Items:
                     continue
                 tried.add((n, start))
                 _, item, budget = self.items[n]
-                edits = least_edits(item, whole[max(0, start - budget) : start + len(item) + budget], budget)
+                edits = edits_of_words(item, whole, start, budget)
                 if edits is not None:
                     best[n] = min(edits, best.get(n, edits))
         return [(self.items[n][0], edits) for n, edits in sorted(best.items())]
@@ -111,7 +140,8 @@ def _finder(items: list[tuple[int | None, str]], edit_share: float) -> Column:
 def contained_items(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, name: str = "items") -> DataFrame:
     """Add the benchmark items that each text contains, as an array of ``(item_id, edits)``.
 
-    Letter case and the kind of white space make no difference.  ``edit_share``
+    Letter case and the kind of white space make no difference.  An item is found
+    as whole words only, not inside others.  ``edit_share``
     of an item's characters, rounded down, may differ.  Items that are null,
     empty or blank are in no text; null and empty texts contain nothing.  Rows of
     ``benchmark`` that repeat are found repeatedly.
@@ -123,7 +153,5 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, edit_share: floa
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
     """The rows of ``documents`` whose text contains no benchmark item."""
-    name = "items"
-    while name in documents.columns:
-        name += "_"
+    name = free_name("items", documents.columns)
     return contained_items(documents, benchmark, edit_share, name).where(F.size(name) == 0).drop(name)

@@ -53,8 +53,8 @@ def _first_holders(texts: list[tuple[int, dict[int, bytes]]]) -> dict[bytes, tup
     return held
 
 
-def without_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated passages cut from ``text``, and the counts ``n_lines`` and ``n_removed``.
+def without_repeated_chunks(documents: DataFrame, counts: tuple[str, ...] = ("n_lines", "n_removed")) -> DataFrame:
+    """``documents`` with repeated passages cut from ``text``, and the ``counts`` asked for.
 
     A line goes if it and a neighbour also stand together earlier: in a document
     of smaller ``doc_id``, or further up in the same one without overlap.
@@ -105,4 +105,4 @@ def without_repeated_chunks(documents: DataFrame) -> DataFrame:
     schema = f"rest {docs.schema['rest'].dataType.simpleString()}, text string, n_lines long, n_removed long"
     done = docs.groupBy("bucket").cogroup(elsewhere.groupBy("bucket")).applyInArrow(cut, schema)
     columns = [F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in documents.columns]
-    return done.select(*columns, F.col("n_lines"), F.col("n_removed"))
+    return done.select(*columns, *counts)

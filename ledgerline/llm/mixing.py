@@ -9,12 +9,11 @@ are sorted, and a larger budget always takes a superset of a smaller one.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ledgerline.functions.ranking import sorted_rank
+from ledgerline.llm.words import free_name
 from ledgerline.table.storage import ensure_checkpoint_dir
 
 BUCKET_BITS = 10
@@ -22,9 +21,9 @@ LEVELS = 3
 WEIGHTS = (3.0, 1.0, 2.0)
 
 
-@F.pandas_udf(LongType())
-def word_count(texts: pd.Series) -> pd.Series:
-    return pd.Series([len(x.encode("utf-8", "surrogatepass").split()) if x else 0 for x in texts], dtype="int64")
+def word_count(text: str) -> Column:
+    """The number of words in a column of texts; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -60,15 +59,30 @@ def _bucket(position: Column, level: int) -> Column:
     return F.shiftright(position, 62 - BUCKET_BITS * level).bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))
 
 
-def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How many words a mix takes from each row of ``documents``.
 
-    Returns ``columns`` of ``documents``, then ``size`` (words of the text),
-    ``source_size``, ``target`` (both of the row's source) and ``taken``, a whole
-    multiple of ``size`` up to ``most`` times it, rounded up.  Null texts have no words; a null
-    source is a source.  Rows that repeat id and text share their position, so
-    they are taken together.
+    Returns ``doc_id``, ``size`` (words of the text), ``source_size``, ``target`` (both
+    of the row's source) and ``taken``, a whole multiple of ``size`` up to ``most``
+    times it, rounded up.  Null texts have no words; a null source is a source.  Rows
+    that repeat id and text share their position, so they are taken together.
     """
+    found = _placed(documents, weights, share, most, ("doc_id",))
+    return found.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def taken_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The rows of ``documents`` that a mix takes, and those without words.
+
+    Adds ``taken``, how many words it takes of each; underscores are added to the name
+    if ``documents`` has such a column.
+    """
+    found = _placed(documents, weights, share, most, tuple(documents.columns)).where("taken > 0 or size = 0")
+    return found.select("row.*", F.col("taken").alias(free_name("taken", documents.columns)))
+
+
+def _placed(documents: DataFrame, weights: tuple[float, ...], share: float, most: float, columns: tuple[str, ...]) -> DataFrame:
+    """``row`` with ``columns`` of each document, and the columns of ``mixed``."""
     ensure_checkpoint_dir(documents.sparkSession)
     position = F.shiftrightunsigned(F.xxhash64("doc_id", F.xxhash64("text")), 2)
     rows = documents.select(
@@ -87,7 +101,7 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
         state = _refined(state, ordered, level).checkpoint()
     known = rows.join(state.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     taken = F.col("size") * (F.col("times") + (F.col("position") < F.col("threshold")).cast("long"))
-    return known.select(*[F.col("row").getField(c).alias(c) for c in columns], "size", "source_size", "target", taken.alias("taken"))
+    return known.select("row", "size", "source_size", "target", taken.alias("taken"))
 
 
 def _refined(state: DataFrame, histogram: DataFrame, level: int) -> DataFrame:

@@ -55,7 +55,7 @@ class Curves:
     mean: np.ndarray
     turns: np.ndarray
     shifts: np.ndarray
-    bounds: np.ndarray
+    bounds: list[np.ndarray]
 
     @classmethod
     def fit(cls, sample: np.ndarray, curves: int, ranges: int, seed: int = 3) -> Curves:
@@ -64,8 +64,10 @@ class Curves:
         size = min(DIRECTIONS, len(axes))
         main = axes[:size].T / (8 * np.maximum(spread[:size], 1e-9) / np.sqrt(len(sample)))
         turns = np.stack([main @ np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(curves)])
-        made = cls(mean, turns, rng.uniform(0.35, 0.65, (curves, size)), np.empty((curves, 0)))
-        made.bounds = np.quantile(made.keys(sample), np.arange(1, ranges) / ranges, axis=0, method="lower").T
+        made = cls(mean, turns, rng.uniform(0.35, 0.65, (curves, size)), [])
+        cuts = np.quantile(made.keys(sample), np.arange(1, ranges) / ranges, axis=0, method="lower")
+        # A place that many vectors share would bound several ranges with nothing in between.
+        made.bounds = [np.unique(x) for x in cuts.T]
         return made
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
@@ -122,6 +124,8 @@ def nearest(
 
     On each of ``curves`` a query meets the vectors of its own range and ``reach``
     more on both sides, out of ``ranges``: more of either finds more neighbours.
+    Small tables have fewer ranges.  Queries that meet fewer than ``neighbours``
+    others on all curves are compared with every vector.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
@@ -131,7 +135,9 @@ def nearest(
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = int(np.bincount([len(x) for x in sample]).argmax())
-    index = Curves.fit(np.array([x for x in sample if len(x) == size]), curves, ranges)
+    points = np.array([x for x in sample if len(x) == size])
+    ranges = max(1, min(ranges, len(points) // (4 * neighbours)))
+    index = Curves.fit(points, curves, ranges)
 
     @F.pandas_udf("array<int>")
     def place(rows: pd.Series) -> pd.Series:
@@ -160,9 +166,19 @@ def nearest(
         found = [np.concatenate([x[k] for x in out] or [np.empty(0)]) for k in range(3)]
         return pa.table({"query_id": found[0].astype(np.int64), "vec_id": found[1].astype(np.int64), "score": found[2].astype(np.float64)})
 
-    there, visits = dealt(placed(known), visits, max(1, PART_BYTES // (8 * size)))
-    cell = ["curve", "range", "part", "visit"]
-    met = there.groupBy(*cell).cogroup(visits.groupBy(*cell)).applyInArrow(rank, kind)
-    best = met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return best.withColumn("rank", order).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+    def found(vectors_there: DataFrame, visitors: DataFrame) -> DataFrame:
+        there, asking = dealt(vectors_there, visitors, max(1, PART_BYTES // (8 * size)))
+        cell = ["curve", "range", "part", "visit"]
+        met = there.groupBy(*cell).cogroup(asking.groupBy(*cell)).applyInArrow(rank, kind)
+        best = met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return best.withColumn("rank", order).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+
+    near = found(placed(known), visits).checkpoint()
+    served = near.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"))
+    short = asked.where(F.size("embedding") == size).join(served, "vec_id", "left_anti")
+    if ranges == 1 or short.isEmpty():
+        return near
+    everywhere = [F.lit(0).alias("curve"), F.lit(0).alias("range")]
+    rest = found(known.where(F.size("embedding") == size).select("*", *everywhere), short.select("vec_id", "embedding", *everywhere))
+    return near.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(rest)

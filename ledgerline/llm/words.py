@@ -17,6 +17,14 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores added until no column in ``taken`` has it; letter case makes no difference."""
+    known = {x.lower() for x in taken}
+    while name.lower() in known:
+        name += "_"
+    return name
+
+
 def hashes(items: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each item."""
     return np.fromiter(map(xxh64_intdigest, items), np.uint64, len(items))

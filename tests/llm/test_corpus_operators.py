@@ -202,10 +202,41 @@ def test_items_are_found_with_edits(spark, documents, nothing):
     assert decontamination.without_benchmark_items(nothing, items).columns == nothing.columns
 
 
+def test_items_are_found_as_whole_words(spark):
+    rng = random.Random(13)
+    item = random_text(rng, 12)
+    texts = ["we concatenate texts", "a cat, asleep", "cat", f"x{item} y", f"xyz{item}xyz", f"({item})", item.replace(" ", "  "), "concat cat", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "cat"), (2, item)], "item_id long, text string")
+    found = {r.doc_id: [tuple(x) for x in r.items] for r in decontamination.contained_items(docs, items).collect()}
+    assert found == {0: [], 1: [(1, 0)], 2: [(1, 0)], 3: [(2, 1)], 4: [], 5: [(2, 0)], 6: [(2, 0)], 7: [(1, 0)], 8: []}
+
+
+def plain_edits(a, b):
+    row = list(range(len(b) + 1))
+    for k, c in enumerate(a, 1):
+        after = [k]
+        for j, d in enumerate(b, 1):
+            after.append(min(row[j] + 1, after[-1] + 1, row[j - 1] + (c != d)))
+        row = after
+    return row[-1]
+
+
+def test_edits_of_whole_words_equal_dynamic_programming():
+    rng = random.Random(14)
+    for _ in range(300):
+        text = "".join(rng.choice("ab  ") for _ in range(rng.randint(1, 25)))
+        pattern, near, budget = "".join(rng.choice("ab ") for _ in range(rng.randint(1, 8))), rng.randint(0, 20), rng.randint(0, 3)
+        edges = [k for k in range(len(text) + 1) if not (0 < k < len(text) and text[k - 1] != " " and text[k] != " ")]
+        near_by = [a for a in edges if abs(a - near) <= budget and a < len(text)]
+        best = min((plain_edits(pattern, text[a:b]) for a in near_by for b in edges if b > a), default=99)
+        assert decontamination.edits_of_words(pattern, text, near, budget) == (best if best <= budget else None)
+
+
 def test_mix_meets_targets(spark, documents, nothing):
     rng = random.Random(4)
     big = spark.createDataFrame([(k, random_text(rng, rng.randint(0, 30)), [None, "a", "b", "é"][k % 9 % 4]) for k in range(3000)], "doc_id long, text string, source string")
-    got = mixing.mixed(big, columns=("doc_id", "source")).toPandas()
+    got = mixing.mixed(big).join(big.select("doc_id", "source"), "doc_id").toPandas()
     assert (got.taken <= 2 * got["size"]).all()
     by = got.groupby("source", dropna=False).agg({"size": "sum", "taken": "sum", "target": "first", "source_size": "first"})
     assert (by["size"] == by.source_size).all() and by.target.sum() == pytest.approx(1.5 * by["size"].sum())
@@ -219,11 +250,27 @@ def test_only_taken_documents_are_in_the_mix(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     # The target of b, the largest source with the smallest weight, is below its size.
     every = {r.doc_id: (r.size, r.taken) for r in mixing.mixed(docs).collect()}
-    got = {r.doc_id: (r.size, r.taken) for r in corpus_pipeline.mix_sources(spark, docs, "").collect()}
-    assert got == {k: x for k, x in every.items() if x[1] or not x[0]}
+    got = {r.doc_id: r.taken for r in corpus_pipeline.mix_sources(spark, docs, "").collect()}
+    assert got == {k: x[1] for k, x in every.items() if x[1] or not x[0]}
     assert len(got) < len(every) == len(rows)
 
 
+def test_columns_named_like_results_stay(spark):
+    rng = random.Random(16)
+    names = ["n_lines", "n_removed", "size", "source_size", "target", "taken", "items", "fingerprint", "component_id"]
+    rows = [(k, random_text(rng, 30) + "\n" + random_text(rng, 30), f"s{k % 3}", *range(k, k + len(names))) for k in range(40)]
+    docs = spark.createDataFrame([*rows, rows[3], (None, *[None] * (len(names) + 2))], "doc_id long, text string, source string, " + ", ".join(f"{x} long" for x in names))
+    items = spark.createDataFrame([(1, rows[5][1])], "item_id long, text string")
+    cut = line_dedup.without_repeated_chunks(docs, counts=())
+    single = simhash.keep_one_of_each(cut)
+    clean = decontamination.without_benchmark_items(single, items)
+    assert cut.columns == single.columns == clean.columns == docs.columns
+    assert {r.doc_id for r in clean.collect()} == {*range(40), None} - {5}
+    left = mixing.taken_documents(clean)
+    assert left.columns == [*docs.columns, "taken_"]
+    assert all(r.n_lines == r.doc_id and r.taken == r.doc_id + 5 for r in left.collect() if r.doc_id is not None)
+
+
 def test_url_rules_and_terms(spark):
     judge = url_filter.UrlFilter(url_filter.RULES, ("sex",), ("cheap", "pills")).judge
     assert judge("https://A.Example.NET/en/1?q#x") == ("a.example.net", "/en/1", "example.net/en/", "allow")
@@ -326,6 +373,28 @@ def test_nearest_reaches_recall(spark):
     assert nearest.nearest(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 2, 5, 12, 30, 90])
+def test_small_tables_give_all_neighbours(spark, size):
+    rng = np.random.default_rng(size)
+    points = rng.normal(size=(size, 6))
+    vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest(vectors, vectors).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    away = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    want = {k: [j for j in np.argsort(away[k]).tolist() if j != k][:10] for k in range(size)}
+    assert {k: len(x) for k, x in got.items()} == {k: len(x) for k, x in want.items() if x}
+    assert size > 40 or got == {k: x for k, x in want.items() if x}
+
+
+def test_queries_that_meet_few_are_compared_with_all(spark):
+    rng = np.random.default_rng(15)
+    rows = [(k, [1.0, 2.0] if k % 2 else rng.normal(size=2).tolist()) for k in range(400)] + [(1000 + k, [900.0 + k, 1.0]) for k in range(3)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest(vectors, vectors.where("vec_id % 25 = 0"), curves=1, reach=0).groupBy("query_id").count().collect()
+    assert len(got) == 17 and {r["count"] for r in got} == {10}
+
+
 def test_crowded_ranges_are_split(spark, monkeypatch):
     rng = np.random.default_rng(10)
     rows = [(k, [1.0] * 8 if k % 3 == 0 else rng.normal(size=8).tolist()) for k in range(900)]
