@@ -27,7 +27,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     ``n_chars`` follows the text.
     """
-    cut = line_dedup.without_repeated_chunks(docs).select(*docs.columns)
+    cut = line_dedup.without_repeated_chunks(docs, counts=())
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -44,9 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, and those without words.
 
-    ``taken`` counts words: a document goes into the mix ``taken / size`` times.
+    ``taken`` counts words: a document goes into the mix as often as that holds its own.
     """
-    return mixing.mixed(docs, columns=tuple(docs.columns)).where("taken > 0 or size = 0")
+    return mixing.taken_documents(docs)
 
 
 STAGES = [
