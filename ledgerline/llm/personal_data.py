@@ -5,10 +5,12 @@ spans by rule.  Looser forms (a spelled-out address, a phone number without
 country code, a shorter card number) are candidates.  Three labelers vote on each
 candidate: its pattern, a gazetteer of endings and prefixes, and the words before
 it.  Expectation-maximisation over the counts of vote patterns estimates how
-reliable each labeler is, and a logistic classifier learns from its verdicts.
+reliable each labeler is.  A classifier learns from its verdicts what real spans look
+like: their digits, separators and first character, and the words on both sides.  So
+it also finds spans that no labeler would have voted for.
 
-Everything that touches texts is a DataFrame expression.  The driver sees only the
-counts of vote patterns, at most 32 of them.
+Everything that touches texts is a DataFrame expression.  The driver sees only counts
+by vote pattern and feature, some thousand at most.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import array_literal
+from ledgerline.llm.expressions import let
 from ledgerline.table.storage import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -54,22 +58,50 @@ CONTEXT = {
 
 
 def _spans(text: Column, pattern: str) -> Column:
-    """All matches from left to right: where each starts and ends, its text, and the text before it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.zip_with(
-        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda gap, x: F.struct(gap.alias("gap"), x.alias("found"))
-    )
-    kind = "array<struct<start:int,end:int,found:string,before:string>>"
+    """All matches from left to right: where each starts and ends, its text, and the text on both sides.
+
+    A match starts where those before it end.  Positions are summed up in blocks, and
+    within each block, as adding to an array copies it.
+    """
+    kind = "array<struct<start:int,end:int,found:string,before:string,after:string>>"
+    none = F.array().cast(kind)
+
+    def length(part: Column) -> Column:
+        return F.length(part["gap"]) + F.length(part["found"])
+
+    def in_blocks(parts: Column) -> Column:
+        side = F.greatest(F.lit(16), F.sqrt(F.size(parts)).cast("int"))
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / side).cast("int")), lambda k: F.slice(parts, k * side + 1, side))
+
+        def add_block(state: Column, block: Column) -> Column:
+            end = state["at"] + F.aggregate(block, F.lit(0), lambda total, x: total + length(x))
+            started = F.struct(state["at"].alias("at"), block.alias("parts"))
+            return F.struct(end.alias("at"), F.concat(state["blocks"], F.array(started)).alias("blocks"))
+
+        part = "struct<gap:string,found:string,next:string>"
+        begun = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at:int,parts:array<{part}>>>").alias("blocks"))
+        return F.aggregate(blocks, begun, add_block, lambda state: state["blocks"])
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found"), F.substring(x["gap"], -40, 40).alias("before"))
+        sides = (F.substring(x["gap"], -40, 40).alias("before"), F.substring(x["next"], 1, 20).alias("after"))
+        span = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found"), *sides)
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast(kind)
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, placed).otherwise(none)
+    def in_block(block: Column) -> Column:
+        return F.aggregate(block["parts"], F.struct(block["at"].alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+
+    def placed(found: Column) -> Column:
+        def parts(gaps: Column) -> Column:
+            pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, x: F.struct(gap.alias("gap"), x.alias("found")))
+            following = F.slice(gaps, F.lit(2), F.size(found))
+            return F.zip_with(pairs, following, lambda x, then: F.struct(x["gap"].alias("gap"), x["found"].alias("found"), then.alias("next")))
+
+        every = let(F.split(text, pattern, -1), parts)
+        return F.when(F.size(found) > 0, F.flatten(F.transform(let(every, in_blocks), in_block))).otherwise(none)
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _digits(text: Column) -> Column:
@@ -101,8 +133,30 @@ def _plain_spans(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(needs)), slim).otherwise(F.array().cast("array<struct<kind:int,start:int,end:int>>"))
 
 
+FEATURE_VALUES = 64
+
+
+def _features(span: Column, kind: Column, digits: Column) -> Column:
+    """What a span looks like, as numbers: feature ``k`` has those from ``k * FEATURE_VALUES`` on."""
+
+    def slot(word: Column) -> Column:
+        """0 for no word, otherwise one of 31 slots."""
+        return F.when(word == "", 0).otherwise((F.pmod(F.xxhash64(F.lower(word)), F.lit(31)) + 1).cast("int"))
+
+    first = F.substring(span["found"], 1, 1)
+    values = [
+        kind,
+        kind * 16 + F.least(digits, F.lit(15)),
+        kind * 8 + F.least(F.length(F.regexp_replace(span["found"], r"[\p{L}0-9]", "")), F.lit(7)),
+        F.when(first == "0", 0).when(first.rlike("[0-9]"), 1).when(first.rlike(r"\p{L}"), 2).otherwise(3),
+        slot(F.regexp_extract(span["before"], r"(\p{L}+)[^\p{L}0-9]{0,3}$", 1)),
+        slot(F.regexp_extract(span["after"], r"^[^\p{L}0-9]{0,3}(\p{L}+)", 1)),
+    ]
+    return F.array(*[(value + k * FEATURE_VALUES).cast("int") for k, value in enumerate(values)])
+
+
 def _candidates(text: Column) -> Column:
-    """Candidate spans with the votes of the three labelers; ``plain`` marks forms that the rules decide on."""
+    """Candidate spans with the votes of the three labelers and their features; ``plain`` marks forms that the rules decide on."""
 
     def judged(x: Column) -> Column:
         found = x["found"]
@@ -130,10 +184,11 @@ def _candidates(text: Column) -> Column:
         return F.struct(
             kind.alias("kind"), x["start"].alias("start"), x["end"].alias("end"), plain.alias("plain"),
             right.alias("pattern"), by_kind(GAZETTEER, found).alias("gazetteer"), by_kind(CONTEXT, x["before"]).alias("context"),
+            _features(x, kind, number).alias("features"),
         )
 
     some = text.rlike(r"[0-9@]|[(\[]at[)\]]")
-    none = "array<struct<kind:int,start:int,end:int,plain:boolean,pattern:boolean,gazetteer:boolean,context:boolean>>"
+    none = "array<struct<kind:int,start:int,end:int,plain:boolean,pattern:boolean,gazetteer:boolean,context:boolean,features:array<int>>>"
     return F.when(some, F.transform(_spans(text, CANDIDATE), judged)).otherwise(F.array().cast(none))
 
 
@@ -167,27 +222,29 @@ def posteriors(counts: dict[Votes, int], rounds: int = 50) -> dict[Votes, float]
 
 @dataclass
 class SpanClassifier:
-    """Log-odds by kind and by labeler."""
+    """Log-odds of a real span, and what each feature adds to them."""
 
-    kinds: list[float]
-    labelers: list[float]
+    prior: float
+    weights: list[float]
 
     @classmethod
-    def fit(cls, counts: dict[Votes, int], real: dict[Votes, float], steps: int = 2000) -> SpanClassifier:
-        made, total = cls([0.0] * len(KINDS), [0.0] * len(LABELERS)), max(sum(counts.values()), 1)
-        for _ in range(steps):
-            for v, n in counts.items():
-                odds = made.kinds[v[0]] + sum(w for w, vote in zip(made.labelers, v[1:], strict=True) if vote)
-                step = n / total * (real[v] - 1 / (1 + exp(-odds)))
-                made.kinds[v[0]] += step
-                made.labelers = [w + step * vote for w, vote in zip(made.labelers, v[1:], strict=True)]
-        return made
+    def fit(cls, seen: dict[tuple[int, Votes], int], real: dict[Votes, float]) -> SpanClassifier:
+        """``seen`` counts the spans by feature and votes, and ``real`` says how likely votes are right."""
+        sides: dict[int, list[float]] = {}
+        for (feature, votes), n in seen.items():
+            counts = sides.setdefault(feature, [1.0, 1.0])
+            counts[0] += n * real[votes]
+            counts[1] += n * (1 - real[votes])
+        # Every span has one value of the first feature, its kind.
+        whole = [2 + sum(sides[k][side] - 1 for k in sides if k < FEATURE_VALUES) for side in (0, 1)]
+        prior, weights = log(whole[0] / whole[1]), [0.0] * (6 * FEATURE_VALUES)
+        for feature, (right, wrong) in sides.items():
+            weights[feature] = log(right / wrong) - prior
+        return cls(prior, weights)
 
     def accepts(self, span: Column) -> Column:
-        odds = F.element_at(F.array(*map(F.lit, self.kinds)), span["kind"] + 1)
-        for name, weight in zip(LABELERS, self.labelers, strict=True):
-            odds = odds + F.when(span[name], weight).otherwise(0.0)
-        return odds > 0
+        weights = array_literal(self.weights, "array<double>")
+        return F.aggregate(span["features"], F.lit(self.prior), lambda odds, x: odds + F.get(weights, x)) > 0
 
 
 def found_in(documents: DataFrame) -> DataFrame:
@@ -201,9 +258,10 @@ def found_in(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     plain = F.concat(*[_plain_spans(text, kind) for kind in KINDS])
     known = documents.select("doc_id", plain.alias("plain"), _candidates(text).alias("candidates")).checkpoint()
-    votes = known.select(F.inline("candidates")).groupBy("kind", *LABELERS).count().collect()
-    counts = {(r["kind"], *(int(r[x]) for x in LABELERS)): r["count"] for r in votes}
-    classifier = SpanClassifier.fit(counts, posteriors(counts))
+    spans = known.select(F.inline("candidates")).select("kind", *LABELERS, F.explode("features").alias("feature"))
+    seen = {(r["feature"], (r["kind"], *(int(r[x]) for x in LABELERS))): r["count"] for r in spans.groupBy("feature", "kind", *LABELERS).count().collect()}
+    counts = {votes: n for (feature, votes), n in seen.items() if feature < FEATURE_VALUES}
+    classifier = SpanClassifier.fit(seen, posteriors(counts))
     more = F.filter("candidates", lambda x: ~x["plain"] & classifier.accepts(x))
     slim = F.transform(more, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return known.select("doc_id", "plain", F.array_sort(slim).alias("added"))

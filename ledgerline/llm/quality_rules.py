@@ -16,6 +16,9 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import array_literal
+from ledgerline.llm.expressions import let
+
 SLOTS = 1 << 13
 """Slots that words and pairs share."""
 REPEAT_WORDS = 8
@@ -30,14 +33,15 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
 
-def _hashed_words(documents: DataFrame, *more: Column) -> DataFrame:
-    """``more``, the words of ``text``, their hashes as ``single``, and those of neighbouring two as ``pairs``."""
-    found = documents.select(*more, F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), F.lit(0)).alias("words"))
-    hashed = found.withColumn("single", F.transform("words", lambda x: F.xxhash64(x)))
-    return hashed.withColumn("pairs", _joined("single", 1))
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0))
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda x: F.xxhash64(x))
 
 
-def _joined(hashes: str, step: int) -> Column:
+def _joined(hashes: Column, step: int) -> Column:
     """The hash of each element with the one ``step`` places on; the last ``step`` elements have none."""
     whole = F.transform(hashes, lambda x, k: F.xxhash64(x, F.get(hashes, k + step)))
     return F.slice(whole, F.lit(1), F.greatest(F.size(hashes) - step, F.lit(0)))
@@ -57,7 +61,8 @@ def slot_weights(documents: DataFrame, trusted: DataFrame, most_trusted: int = 1
     """
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
     marked = documents.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
-    slots = _hashed_words(marked, F.col("trusted")).select("trusted", F.explode(F.concat("single", "pairs")).alias("hash"))
+    grams = let(_hashes(_words("text")), lambda single: F.concat(single, _joined(single, 1)))
+    slots = marked.select("trusted", F.explode(grams).alias("hash"))
     counts = slots.groupBy(_slot(F.col("hash")).alias("slot")).agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     found = {r.slot: (r.raw, r.target) for r in counts.collect()}
     raw, target = (sum(x[k] for x in found.values()) for k in (0, 1))
@@ -72,20 +77,22 @@ def slot_weights(documents: DataFrame, trusted: DataFrame, most_trusted: int = 1
     return weights
 
 
-def _in_repeated_windows(places: str) -> Column:
-    """How many words the windows cover whose hash occurs twice or more.
-
-    ``places`` holds ``(hash, place)`` of all windows in order, so equal ones are neighbours.
-    """
-    again = F.filter(places, lambda x, k: (x["hash"] == F.get(places, k - 1)["hash"]) | (x["hash"] == F.get(places, k + 1)["hash"]))
-    at = F.array_sort(F.transform(again, lambda x: x["place"]))
+def _in_repeated_windows(windows: Column) -> Column:
+    """How many words the windows cover whose hash occurs twice or more."""
     start = F.struct(F.lit(0).cast("long").alias("covered"), F.lit(-REPEAT_WORDS).alias("last"))
 
     def cover(state: Column, place: Column) -> Column:
         more = F.least(F.lit(REPEAT_WORDS), place - state["last"])
         return F.struct((state["covered"] + more).alias("covered"), place.alias("last"))
 
-    return F.aggregate(at, start, cover, lambda state: state["covered"])
+    def covered(places: Column) -> Column:
+        """``places`` are in the order of their hashes, so equal ones are neighbours."""
+        again = F.filter(places, lambda x, k: (x["hash"] == F.get(places, k - 1)["hash"]) | (x["hash"] == F.get(places, k + 1)["hash"]))
+        return F.aggregate(F.array_sort(F.transform(again, lambda x: x["place"])), start, cover, lambda state: state["covered"])
+
+    placed = F.transform(windows, lambda x, k: F.struct(x.alias("hash"), k.alias("place")))
+    some = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(some, let(F.array_sort(placed), covered)).otherwise(F.lit(0).cast("long"))
 
 
 def judged(documents: DataFrame, weights: list[float], kept_from: float = KEPT_FROM) -> DataFrame:
@@ -100,31 +107,33 @@ def judged(documents: DataFrame, weights: list[float], kept_from: float = KEPT_F
     so repeated ones get the same verdict.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(_WORD))
-    own = [
-        F.col("doc_id"),
-        (F.size(F.split(text, _SYMBOL, -1)) - 1).cast("long").alias("n_symbols"),
-        lines.alias("lines"),
-    ]
-    grams = _hashed_words(documents, *own)
-    wide, name = grams, "pairs"
-    for step in (2, 4):
-        wide, name = wide.withColumn(f"wide{step}", _joined(name, step)), f"wide{step}"
-    placed = F.transform(name, lambda x, k: F.struct(x.alias("hash"), k.alias("place")))
-    some = F.size(F.array_distinct(name)) < F.size(name)
-    repeats = wide.withColumn("places", F.when(some, F.array_sort(placed)).otherwise(F.array().cast("array<struct<hash:bigint,place:int>>")))
-
-    slots = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    total = F.aggregate(F.concat("single", "pairs"), F.lit(0.0), lambda s, x: s + F.get(slots, _slot(x)))
-    n_words = F.size("words").cast("long")
-    counted = repeats.select(
-        "doc_id",
-        n_words.alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _in_repeated_windows("places").alias("n_repeat_words"),
-        F.coalesce(F.try_divide(total, F.size("single") + F.size("pairs")), F.lit(0.0)).alias("score"),
-    )
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= kept_from))
+    slots = array_literal(weights, "array<double>")
+
+    def repeated_lines(lines: Column) -> Column:
+        return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+
+    def of_hashes(words: Column, single: Column, pairs: Column) -> Column:
+        def total(hashes: Column) -> Column:
+            return F.aggregate(hashes, F.lit(0.0), lambda s, x: s + F.get(slots, _slot(x)))
+
+        score = F.coalesce(F.try_divide(total(single) + total(pairs), F.size(single) + F.size(pairs)), F.lit(0.0))
+        repeats = let(_joined(pairs, 2), lambda fours: let(_joined(fours, 4), _in_repeated_windows))
+        return let(F.struct(F.size(words).cast("long").alias("n_words"), repeats.alias("n_repeat_words"), score.alias("score")), lambda x: verdict(words, x))
+
+    def verdict(words: Column, x: Column) -> Column:
+        failed = (x["n_words"] < LEAST_WORDS) | (100 * x["n_repeat_words"] > MOST_REPEATED * x["n_words"])
+        return F.struct(
+            x["n_words"].alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.size(F.split(text, _SYMBOL, -1)) - 1).cast("long").alias("n_symbols"),
+            let(F.filter(F.split(text, "\n", -1), lambda line: line.rlike(_WORD)), repeated_lines).alias("n_dup_lines"),
+            x["n_repeat_words"].alias("n_repeat_words"),
+            failed.alias("base_failed"),
+            x["score"].alias("score"),
+            (~failed & (x["score"] >= kept_from)).alias("kept"),
+        )
+
+    def of_words(words: Column) -> Column:
+        return let(_hashes(words), lambda single: let(_joined(single, 1), lambda pairs: of_hashes(words, single, pairs)))
+
+    return documents.select("doc_id", let(_words("text"), of_words).alias("found")).select("doc_id", "found.*")
