@@ -4,9 +4,10 @@ Every text gets a 64-bit fingerprint; texts whose fingerprints differ in few
 bits are near copies.  Links are searched among distinct fingerprints only, so
 exact copies cost nothing, and in two levels:
 
-1. Spark deals fingerprints to shards.  Within ``max_bits`` of each other, two
-   fingerprints agree on one of ``max_bits + 1`` blocks of bits, so each goes to
-   one shard for each block value.  Inside a block, shards are rings of distance
+1. Spark deals fingerprints to shards.  Cut into ``max_bits + 3`` blocks of bits, two
+   fingerprints within ``max_bits`` of each other agree on some three blocks, so each
+   goes to one shard for every three.  Three blocks have some 27 bits, which keeps
+   shards small in large corpora.  Among those that agree, shards are rings of distance
    from a vantage point; one near the outer boundary also visits the next ring.
 2. A task splits large shards further by a vantage-point tree, again with
    overlapping boundaries, and compares what meets in a leaf.
@@ -17,7 +18,7 @@ A leaf of near copies yields links that keep it connected, not all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -125,25 +126,26 @@ def _shard_links(shards: np.ndarray, points: np.ndarray, max_bits: int) -> Itera
             yield from _spanning_links(leaf, max_bits)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, agreeing: int = 3) -> DataFrame:
     """``(a, b)`` links among the distinct values of the one long column given.
 
     Two values are connected through links exactly if they are connected through
-    pairs that differ in at most ``max_bits`` bits.
+    pairs that differ in at most ``max_bits`` bits.  More ``agreeing`` blocks mean
+    smaller shards, but more of them for each value.
     """
     value = F.col(fingerprints.columns[0])
-    edges = [BITS * k // (max_bits + 1) for k in range(max_bits + 2)]
-    parts = [F.shiftrightunsigned(value, low).bitwiseAND(F.lit((1 << high - low) - 1)) for low, high in zip(edges, edges[1:], strict=False)]
-    blocks = F.array(*[F.struct(F.lit(k).alias("block"), x.alias("part")) for k, x in enumerate(parts)])
+    edges = [BITS * k // (max_bits + agreeing) for k in range(max_bits + agreeing + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    masks = np.array([sum(some) for some in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
     away = F.bit_count(value)
     ring = F.floor(away / RING).cast("int")
     rings = F.when(away % RING >= RING - max_bits, F.array(ring, ring + 1)).otherwise(F.array(ring))
     if max_bits > RING:
         raise ValueError(f"max_bits must be at most {RING}")
     dealt = (
-        fingerprints.select(value.alias("fingerprint"), F.explode(blocks).alias("at"), rings.alias("rings"))
-        .select("fingerprint", "at", F.explode("rings").alias("ring"))
-        .select(F.xxhash64("at.block", "at.part", "ring").alias("shard"), "fingerprint")
+        fingerprints.select(value.alias("fingerprint"), F.explode(rings).alias("ring"))
+        .select("fingerprint", "ring", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
+        .select(F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")), "ring").alias("shard"), "fingerprint")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -272,7 +272,7 @@ def test_columns_named_like_results_stay(spark):
 
 
 def test_url_rules_and_terms(spark):
-    judge = url_filter.UrlFilter(url_filter.RULES, ("sex",), ("cheap", "pills")).judge
+    judge = url_filter.UrlFilter(url_filter.RULES, {"sex": 2, "cheap": 1, "pills": 1, "prêt": 1, "x": 1}).judge
     assert judge("https://A.Example.NET/en/1?q#x") == ("a.example.net", "/en/1", "example.net/en/", "allow")
     assert judge("http://b.net/") == ("b.net", "/", "net/", "block")
     assert judge("http://b.net") == ("b.net", "", None, "allow")
@@ -280,9 +280,17 @@ def test_url_rules_and_terms(spark):
     assert judge("http://x.example/Sex") == ("x.example", "/Sex", None, "block")
     assert judge("http://cheap-cheap.example/")[3] == "allow"
     assert judge("http://cheap.example/pills")[3] == "block"
-    assert judge("http://x.example/?a=sex")[3] == "allow"
+    assert judge("http://a.example/?a=sex")[3] == judge("http://a.example/%73ex")[3] == "block"
+    assert judge("cheap-pills.example/a") == ("", "", None, "block")
+    assert judge("http://cheap.example/?ref=x")[3] == judge("http://a.example/?cheap=cheap")[3] == "allow"
+    assert judge("http://cheap-x.example/")[3] == judge("http://cheap.example/?a=Pr%C3%AAt")[3] == "block"
     pages = spark.createDataFrame([(1, None), (2, "no address"), (None, "")], "page_id long, url string")
     assert {tuple(r.judged) for r in url_filter.judged(pages).collect()} == {("", "", None, "allow")}
+    assert url_filter.judged(pages.limit(0)).count() == 0
+    table = spark.createDataFrame([("no", 1), ("address", 1), ("no", None), (None, 2), ("no", 1)], "term string, weight int")
+    terms = url_filter.terms_of(table)
+    assert terms == {"no": 1, "address": 1}
+    assert {r.page_id: r.judged.verdict for r in url_filter.judged(pages.union(pages), terms=terms).collect()} == {1: "allow", 2: "block", None: "allow"}
 
 
 def test_personal_data_equals_plain_matching(spark, nothing):
