@@ -39,6 +39,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     LongType,
     StringType,
     StructField,
@@ -226,6 +227,16 @@ class VersionedTable:
         )
 
     # ------------------------------------------------------------------ setup
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str) -> "VersionedTable | None":
+        """The table at ``path`` with the schema and key it was created with; None if there is none."""
+        definition = cls(spark, path, StructType(), [])._stored_journal().definition
+        if definition is None:
+            return None
+        known = json.loads(definition)
+        schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in known["columns"]])
+        return cls(spark, path, schema, known["keys"])
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.journal_path)
 
