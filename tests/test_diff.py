@@ -4,7 +4,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from pyspark.sql.utils import AnalysisException
 
 from support import rows_of
 from ledgerline.operators.diff import checked_extract, diff, key_violations, repeated_keys
@@ -74,7 +73,7 @@ def test_checked_extract_collapses_exact_repeats(spark):
     ],
 )
 def test_checked_extract_fails_on_unusable_keys(spark, rows):
-    with pytest.raises((PySparkException, AnalysisException, Exception)):
+    with pytest.raises(PySparkException, match="NULL key|conflicting rows"):
         checked_extract(df(spark, rows), KEYS).collect()
 
 

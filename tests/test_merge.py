@@ -1,6 +1,7 @@
 """Merge operators on small invented tables."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from support import rows_of
 from ledgerline.operators import merge as M
@@ -56,5 +57,5 @@ def test_sync_keeps_unchanged_rows(spark):
 def test_two_source_rows_for_one_key_fail_the_merge(spark):
     target = spark.createDataFrame([("1", "x", "y")], SCHEMA)
     source = spark.createDataFrame([("1", "a", "b", "U"), ("1", "c", "d", "U")], SCHEMA + ", cdc string")
-    with pytest.raises(Exception):
+    with pytest.raises(PySparkException, match="more than one row for a target key"):
         M.merge_update(target, source, KEYS).collect()

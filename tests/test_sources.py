@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from support import rows_of
@@ -35,7 +36,7 @@ def test_reordered_header_fails(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     swapped = CUSTOMER_COLUMNS[:5] + ["first_name", "last_name"] + CUSTOMER_COLUMNS[7:]
     path = write(folder, "bad.csv", "|".join(swapped) + "\r\n" + "|".join(["x"] * 12) + "\r\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
         csv_extract_scan(spark, path).collect()
 
 
