@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import CUSTOMER_COLUMNS, CUSTOMER_KEY, DELETE
-from ledgerline.plans.customer_series import change_pairs, series_table
-from ledgerline.operators.diff import key_violations
+from ledgerline.plans.customer_series import change_pairs, customer_table, series_table
 from ledgerline.sources.extracts import customer_extract_rows, schedule_labels
+from ledgerline.table.storage import scratch_path
 
 # Relative standard deviation of the distinct-count sketch.  At 1% the stated
 # bound (5% or 2 customers) is five standard deviations away.
@@ -52,8 +52,7 @@ def approx_change_share(spark: SparkSession, data_dir: str, sample_fraction: flo
     chosen by a hash of the key, so the same keys are compared on both sides.
     """
     rows = customer_extract_rows(spark, data_dir)
-    broken = key_violations(rows.select("extract_label", *CUSTOMER_COLUMNS), [CUSTOMER_KEY], group_by=["extract_label"])
-    refused = {r["extract_label"] for r in broken.select("extract_label").distinct().collect()}
+    refused = customer_table(spark, scratch_path(spark, "customer-checks", fresh=True)).check(rows)
     accepted = [label for label in schedule_labels(spark, data_dir) if label not in refused]
     order = spark.createDataFrame([(k, label) for k, label in enumerate(accepted)], "place int, extract_label string")
     images = (
