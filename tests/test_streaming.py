@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from support import rows_of
 from ledgerline.streaming.change_stream import ChangeEventStream
+from ledgerline.streaming.file_streams import notice_readiness_stream
 from ledgerline.table.storage import scratch_path
 from ledgerline.table.versioned import VersionedTable
 
@@ -36,3 +37,21 @@ def test_stream_applies_late_events_in_order_and_survives_restart(spark):
     versions = table.journal().last_version
     run()
     assert table.journal().last_version == versions
+
+
+def test_readiness_is_kept_in_few_files_across_a_restart(spark, tmp_path):
+    """The notices are made up for this test."""
+    kind = "extract_label string, file_name string, received_at timestamp"
+    t, hour = dt.datetime(2024, 12, 1), dt.timedelta(hours=1)
+
+    def follow(*notices):
+        spark.createDataFrame(notices, kind).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        schema = spark.createDataFrame([], kind).schema
+        return notice_readiness_stream(spark, f"{tmp_path}/landing", schema, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+
+    assert rows_of(follow(("a", "a1", t), ("a", "a1", t), ("b", "b1", t + hour))) == [("a", 1, t, t, False, 0), ("b", 1, t + hour, t + hour, False, 0)]
+    later = follow(("a", "a2", t + 2 * hour), ("b", "b1", t + 3 * hour), ("b", "b1", t + hour))
+    assert rows_of(later) == [("a", 2, t, t + 2 * hour, True, 0), ("b", 1, t + hour, t + hour, False, 1)]
+    # Neither the work nor the files of a micro-batch follow the number of shuffle partitions.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len([p for p in tmp_path.glob("checkpoint/state/**/*") if p.is_file()]) < partitions
