@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import CUSTOMER_COLUMNS, CUSTOMER_KEY, any_null, array_literal, positions
-from ledgerline.plans.customer_series import customer_table, series_table
+from ledgerline.plans.customer_series import series_table
 from ledgerline.sources.extracts import customer_extract_rows, schedule_labels
 from ledgerline.table.storage import scratch_path
 from ledgerline.table.versioned import VersionedTable
@@ -26,18 +26,18 @@ def first_line_of_each_key(rows: DataFrame, keys: Sequence[str], columns: Sequen
 
 
 def backfill_rejected_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the series again with corrected deliveries of the extracts that were rejected.
+    """Put corrected deliveries of the extracts that were rejected into the loaded history.
 
     The correction leaves out rows without a customer number, and of a customer with
     differing rows all but the first.  The former table stays; the new one has a
     version and a tag for every enabled label, as if all had come right and on time.
     """
-    old, labels = series_table(spark, data_dir).journal(), schedule_labels(spark, data_dir)
-    rows, rejected = customer_extract_rows(spark, data_dir), [x for x in labels if x in old.rejects]
-    delivered = rows.where(~F.col("extract_label").isin(rejected)).select("extract_label", *CUSTOMER_COLUMNS)
-    corrected = first_line_of_each_key(rows.where(F.col("extract_label").isin(rejected)), [CUSTOMER_KEY], CUSTOMER_COLUMNS)
-    table = customer_table(spark, scratch_path(spark, "customer-backfill", fresh=True))
-    results = table.load_series(delivered.unionByName(corrected), labels, validate=False)
+    loaded, labels = series_table(spark, data_dir), schedule_labels(spark, data_dir)
+    old = loaded.journal()
+    rejected = [x for x in labels if x in old.rejects]
+    delivered = customer_extract_rows(spark, data_dir).where(F.col("extract_label").isin(rejected))
+    corrected = first_line_of_each_key(delivered, [CUSTOMER_KEY], CUSTOMER_COLUMNS)
+    results = loaded.copy_with_extracts(scratch_path(spark, "customer-backfill", fresh=True), corrected, labels).report(labels)
     before = {c["label"]: v for v, c in old.commits.items()}
     report = [(r.label, r.label in rejected, before.get(r.label), r.version, r.rows, r.inserted, r.updated, r.deleted) for r in results]
     return spark.createDataFrame(

@@ -9,7 +9,7 @@ from test_versioned import LABELS, customer, rows_frame
 from ledgerline.functions.columns import CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_OUTPUT_COLUMNS, customer_schema
 from ledgerline.plans import branch, restatements, retention
 from ledgerline.sources.extracts import read_table, schedule_labels
-from ledgerline.table.versioned import VersionedTable
+from ledgerline.table.versioned import TableError, VersionedTable
 
 KEY = CUSTOMER_COLUMNS.index(CUSTOMER_KEY)
 
@@ -92,6 +92,24 @@ def test_backfilled_extracts(spark, sf001, labels, extracts, states):
     assert any(x[1] for x in want)
 
 
+def test_extracts_take_their_place_in_a_loaded_history(spark, table_dir):
+    """Invented customers who come, change, go and return, with extracts added at the start, inside and at the end."""
+    names = [{"A": "a", "B": "a"}, {"A": "a", "B": "b", "C": "a"}, {"A": "a", "C": "a"}, {}, {"A": "a", "B": "b", "C": None}, {"A": "c", "B": "b"}, {"B": "b"}]
+    rows = [(f"m{k}", key, name) for k, state in enumerate(names) for key, name in state.items()]
+    extracts, labels = spark.createDataFrame(rows, "extract_label string, k string, name string"), [f"m{k}" for k in range(len(names))]
+    schema = extracts.select("k", "name").schema
+    whole = VersionedTable(spark, f"{table_dir}/whole", schema, ["k"])
+    want = whole.load_series(extracts, labels)
+    for k, late in enumerate((["m0", "m3", "m6"], ["m1", "m2"], ["m4"], labels, [])):
+        part = VersionedTable(spark, f"{table_dir}/part{k}", schema, ["k"])
+        part.load_series(extracts, [x for x in labels if x not in late])
+        full = part.copy_with_extracts(f"{table_dir}/full{k}", extracts, labels)
+        assert full.report(labels) == want and full.journal().tags == whole.journal().tags
+        assert Counter(full.changes().collect()) == Counter(whole.changes().collect())
+    with pytest.raises(TableError, match="same order"):
+        whole.copy_with_extracts(f"{table_dir}/other", extracts, labels[::-1])
+
+
 def test_restated_reports(spark, sf001, states):
     def is_date(x):
         try:
