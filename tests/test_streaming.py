@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from support import rows_of
 from ledgerline.streaming.change_stream import ChangeEventStream
-from ledgerline.streaming.file_streams import notice_readiness_stream
-from ledgerline.table.storage import scratch_path
+from ledgerline.streaming.file_streams import ExtractFileStream, notice_readiness_stream
+from ledgerline.table.storage import path_exists, scratch_path
 from ledgerline.table.versioned import VersionedTable
 
 SCHEMA = "change_id long, emitted_at timestamp, cdc string, k string, a string"
@@ -55,3 +57,36 @@ def test_readiness_is_kept_in_few_files_across_a_restart(spark, tmp_path):
     # Neither the work nor the files of a micro-batch follow the number of shuffle partitions.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len([p for p in tmp_path.glob("checkpoint/state/**/*") if p.is_file()]) < partitions
+
+
+def landed_stream(spark, table_dir, folder):
+    """A stream of extract files with made-up customers: the second label lands first, in a folder with a space."""
+    schema = StructType.fromDDL("extract_label string, source_file string, id string, name string")
+    table = VersionedTable(spark, table_dir, StructType.fromDDL("id string, name string"), ["id"])
+    expected = {"2024_01_01": {"a.csv"}, "2024_02_01": {"b.csv"}}
+
+    def land(label, name, customers):
+        spark.createDataFrame([(label, name, *c) for c in customers], schema).coalesce(1).write.mode("append").parquet(f"{folder}/landed files")
+
+    land("2024_02_01", "b.csv", [("1", "Ann"), ("3", "Cy")])
+    stream = ExtractFileStream(spark, table, f"{folder}/landed files", schema, sorted(expected), expected, f"{folder}/checkpoint")
+    assert [r.accepted for r in stream.run_available()] == [False, False]
+    return stream, land
+
+
+def test_extract_files_load_from_where_they_landed(spark, table_dir, tmp_path):
+    stream, land = landed_stream(spark, table_dir, tmp_path)
+    land("2024_01_01", "a.csv", [("1", "Ann"), ("2", "Bo")])
+    loaded = [(r.label, r.version, r.rows, r.inserted, r.updated, r.deleted) for r in stream.run_available()]
+    assert loaded == [("2024_01_01", 1, 2, 2, 0, 0), ("2024_02_01", 2, 2, 1, 0, 1)]
+    assert not path_exists(spark, stream.staged)
+
+
+def test_a_landed_file_that_is_gone_before_its_label_loads_stops_the_load(spark, table_dir, tmp_path):
+    stream, land = landed_stream(spark, table_dir, tmp_path)
+    for file in (tmp_path / "landed files").glob("part-*"):
+        file.unlink()
+    land("2024_01_01", "a.csv", [("1", "Ann")])
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        stream.run_available()
+    assert not stream.table.journal().commits
